@@ -164,3 +164,126 @@ def upsert_facts(wh: Warehouse, source: DataFrame, load_ts=DEFAULT_LOAD_TS) -> D
     """Replace every line of changed or new orders; one-step replace of the fact."""
     wh.replace(model.ORDERS.table, incremental.upsert_orders(source, wh.table(model.ORDERS.table), load_ts))
     return wh.table(model.ORDERS.table)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the tables after a run, over tables registered under
+# their names; the run timestamp is 2025-01-01 00:00:00.
+# ---------------------------------------------------------------------------
+
+_TS = "TIMESTAMP '2025-01-01 00:00:00'"
+
+
+def _least_sql(relation: str, key: str, columns: list[str]) -> str:
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in columns if c != key)
+    cols = ", ".join(columns)
+    return (
+        f"(SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
+        f"FROM (SELECT DISTINCT {cols} FROM {relation} WHERE {key} IS NOT NULL) AS d) AS r WHERE rn = 1)"
+    )
+
+
+def new_keys_sql(spec: model.EntitySpec, source: str | None = None, target: str | None = None) -> str:
+    """The dimension after a new-key load."""
+    source = source or spec.source
+    target = target or spec.table
+    chosen = _least_sql(source, spec.key, list(spec.columns))
+    return (
+        f"SELECT * FROM {target} UNION ALL "
+        f"SELECT s.*, {_TS} AS load_dttm FROM {chosen} AS s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{spec.key} = s.{spec.key})"
+    )
+
+
+def new_orders_sql(source: str = "craft_market_orders_customers", target: str = "f_orders") -> str:
+    """The fact after a new-order load."""
+    cols = ", ".join(model.ORDER_COLUMNS)
+    return (
+        f"SELECT * FROM {target} UNION ALL "
+        f"SELECT DISTINCT {cols}, {_TS} AS load_dttm FROM {source} s "
+        f"WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.order_id = s.order_id)"
+    )
+
+
+LOAD_DIM_CRAFTSMEN_SQL = new_keys_sql(model.CRAFTSMEN)
+LOAD_DIM_CUSTOMERS_SQL = new_keys_sql(model.CUSTOMERS)
+LOAD_DIM_PRODUCTS_SQL = new_keys_sql(model.PRODUCTS)
+LOAD_FACT_ORDERS_SQL = new_orders_sql()
+
+INCREMENTAL_LOAD_COMPAT_SQL = f"""
+SELECT * FROM d_craftsmans UNION ALL
+SELECT s.*, {_TS} AS load_dttm FROM (SELECT DISTINCT {", ".join(model.CRAFTSMAN_COLUMNS)} FROM craft_market_craftsmans) AS s
+WHERE NOT EXISTS (SELECT 1 FROM d_craftsmans t WHERE t.craftsman_id = s.craftsman_id)
+"""
+
+LOAD_AUDIT_APPEND_SQL = f"""
+SELECT * FROM load_dates_craftsman_report_datamart UNION ALL
+SELECT CAST(coalesce(max(id), 0) + 1 AS BIGINT) AS id, {_TS} AS load_dttm FROM load_dates_craftsman_report_datamart
+"""
+
+
+def _upsert_dimension_sql(spec: model.EntitySpec) -> str:
+    cols = list(spec.columns)
+    chosen = _least_sql(spec.source, spec.key, cols)
+    same = " AND ".join(f"s.{c} IS NOT DISTINCT FROM t.{c}" for c in cols)
+    others = ", ".join(f"{c} ASC NULLS LAST" for c in cols if c != spec.key)
+    latest = (
+        lambda rel: f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {spec.key} "
+        f"ORDER BY load_dttm DESC, {others}) AS rn FROM {rel}) AS x WHERE rn = 1)"
+    )
+    return f"""
+WITH s AS {chosen},
+same AS (SELECT t.* FROM s JOIN {spec.table} t ON {same}),
+kept AS {latest("same")}
+SELECT * FROM {latest(spec.table)} AS c WHERE {spec.key} NOT IN (SELECT {spec.key} FROM s)
+UNION ALL SELECT * FROM kept
+UNION ALL SELECT s.*, {_TS} AS load_dttm FROM s WHERE {spec.key} NOT IN (SELECT {spec.key} FROM kept)
+"""
+
+
+UPSERT_DIM_CRAFTSMEN_SQL = _upsert_dimension_sql(model.CRAFTSMEN)
+UPSERT_DIM_CUSTOMERS_SQL = _upsert_dimension_sql(model.CUSTOMERS)
+UPSERT_DIM_PRODUCTS_SQL = _upsert_dimension_sql(model.PRODUCTS)
+
+_OCOLS = ", ".join(model.ORDER_COLUMNS)
+UPSERT_FACT_ORDERS_SQL = f"""
+WITH s AS (SELECT DISTINCT {_OCOLS} FROM craft_market_orders_customers WHERE order_id IS NOT NULL),
+t AS (SELECT DISTINCT {_OCOLS} FROM f_orders WHERE order_id IS NOT NULL),
+chg AS (
+  SELECT order_id FROM (SELECT * FROM s EXCEPT SELECT * FROM t) AS a
+  UNION
+  SELECT order_id FROM (SELECT * FROM t EXCEPT SELECT * FROM s) AS b WHERE order_id IN (SELECT order_id FROM s)
+)
+SELECT * FROM f_orders WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM chg)
+UNION ALL
+SELECT s.*, {_TS} AS load_dttm FROM s WHERE order_id IN (SELECT order_id FROM chg)
+"""
+
+
+def load_warehouse_sql(craftsmen: str, customers: str, products: str, orders: str) -> str:
+    """The mart after a warehouse run whose four loads read the given relations."""
+    from atelier.plans.mart import craftsman_report_sql
+
+    return craftsman_report_sql(
+        orders=f"({new_orders_sql(orders)})",
+        products=f"({new_keys_sql(model.PRODUCTS, products)})",
+        customers=f"({new_keys_sql(model.CUSTOMERS, customers)})",
+        craftsmen=f"({new_keys_sql(model.CRAFTSMEN, craftsmen)})",
+    )
+
+
+LOAD_WAREHOUSE_SQL = load_warehouse_sql(
+    "craft_market_craftsmans", "craft_market_customers", "craft_market_masters_products", "craft_market_orders_customers"
+)
+
+ERASE_WAREHOUSE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS row_count, '{cols}' AS column_names"
+    for name, cols in [
+        (model.MART_TABLE, ",".join(model.MART_COLUMNS)),
+        (model.ORDERS.table, ",".join([*model.ORDER_COLUMNS, "load_dttm"])),
+        (model.CRAFTSMEN.table, ",".join([*model.CRAFTSMAN_COLUMNS, "load_dttm"])),
+        (model.CUSTOMERS.table, ",".join([*model.CUSTOMER_COLUMNS, "load_dttm"])),
+        (model.PRODUCTS.table, ",".join([*model.PRODUCT_COLUMNS, "load_dttm"])),
+        (model.LOAD_LOG_TABLE, "id,load_dttm"),
+    ]
+)
