@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier import model
-from atelier.plans import loading, mart, reports
+from atelier.plans import loading, mart, reports, staging
+from atelier.sources import csv_exports
 from atelier.session import new_workspace
 from atelier.sources.snapshot import Snapshot
 from atelier.sources.warehouse import Warehouse
@@ -273,3 +274,62 @@ def sort_multi_key(spark: SparkSession, folder: str) -> DataFrame:
     return reports.numbered_listing(
         Snapshot(spark, folder)["d_products"], ["product_type", "product_id"], ["product_type", "product_id"]
     )
+
+
+# -- staging of landed exports --------------------------------------------------
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return Snapshot(spark, folder)["source_files"]
+
+
+def route_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files of each staging table's newest extract; raises if a table has none."""
+    routes = csv_exports.route_files(_files(spark, folder)).checkpoint()
+    csv_exports.require_routes(routes)
+    return routes
+
+
+def scan_csv_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, well-formed order-line records of the newest order exports."""
+    table = "craft_market_orders_customers"
+    parsed = csv_exports.parse_exports(_files(spark, folder), [table])[table]
+    return csv_exports.accepted(parsed, model.SOURCE_SCHEMAS[table])
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected record of the newest exports with its reason."""
+    parsed = csv_exports.parse_exports(_files(spark, folder))
+    return staging.union_all([csv_exports.rejected(df) for df in parsed.values()])
+
+
+def stage_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the customer staging table with its newest exports' accepted records."""
+    table = "craft_market_customers"
+    wh = staging.create_staging(spark, new_workspace(spark, "staging"))
+    wh.restore(folder, [table])
+    return staging.stage_table(_files(spark, folder), wh, table)
+
+
+def insert_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records where empty or absent fields take the column default (address: 'unknown')."""
+    table = "craft_market_customers"
+    parsed = csv_exports.parse_exports(
+        _files(spark, folder), [table], defaults={table: {"customer_address": "unknown"}}
+    )[table]
+    return csv_exports.accepted(parsed, model.SOURCE_SCHEMAS[table])
+
+
+def agg_load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records read, accepted and rejected per staged export file."""
+    files = _files(spark, folder)
+    routes = csv_exports.route_files(files).checkpoint()
+    parsed = csv_exports.parse_exports(files)
+    return staging.union_all([
+        csv_exports.file_counts(df, routes.where(routes.table_name == t)) for t, df in parsed.items()
+    ])
+
+
+def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the four site tables from their newest exports; returns counts per table."""
+    wh = staging.create_staging(spark, new_workspace(spark, "staging"))
+    return staging.stage_sources(_files(spark, folder), wh)
