@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier import model
-from atelier.plans import loading, mart, reports, staging
+from atelier.operators import identity
+from atelier.plans import consolidation, estimates, loading, mart, reports, staging
 from atelier.sources import csv_exports
+from atelier.functions import timestamp_literal
 from atelier.session import new_workspace
 from atelier.sources.snapshot import Snapshot
 from atelier.sources.warehouse import Warehouse
@@ -333,3 +335,110 @@ def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the four site tables from their newest exports; returns counts per table."""
     wh = staging.create_staging(spark, new_workspace(spark, "staging"))
     return staging.stage_sources(_files(spark, folder), wh)
+
+
+# -- consolidation of the three sites ---------------------------------------------
+
+def _sites(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    snap = Snapshot(spark, folder)
+    return {name: snap[name] for name in [*SITE_TABLES, "craft_market_wide"]}
+
+
+def consolidate_craftsmen(spark: SparkSession, folder: str) -> DataFrame:
+    """One craftsman record per id from the three sites."""
+    s = _sites(spark, folder)
+    return consolidation.consolidate_craftsmen(s["craft_market_craftsmans"], s["craft_market_masters_products"], s["craft_market_wide"])
+
+
+def consolidate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One customer record per id from the three sites."""
+    s = _sites(spark, folder)
+    return consolidation.consolidate_customers(s["craft_market_customers"], s["craft_market_orders_customers"], s["craft_market_wide"])
+
+
+def consolidate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """One product record per id from sites 2 and 1."""
+    s = _sites(spark, folder)
+    return consolidation.consolidate_products(s["craft_market_masters_products"], s["craft_market_wide"])
+
+
+def consolidate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines of sites 2 and 1, each order from one site."""
+    s = _sites(spark, folder)
+    return consolidation.consolidate_orders(s["craft_market_orders_customers"], s["craft_market_wide"])
+
+
+def load_warehouse_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse run loading the merged entities of all three sites; returns the mart."""
+    wh = restored_warehouse(spark, folder, "load-consolidated")
+    return consolidation.load_warehouse_consolidated(wh, _sites(spark, folder))
+
+
+# -- estimates and identities -------------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per craftsman and month."""
+    return estimates.approx_distinct_customers(Snapshot(spark, folder)["f_orders"])
+
+
+def approx_median_completion_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median completion days per craftsman."""
+    return estimates.approx_median_completion_days(Snapshot(spark, folder)["f_orders"])
+
+
+def approx_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories with a large share of each month's lines."""
+    snap = Snapshot(spark, folder)
+    return estimates.approx_top_categories(snap["f_orders"], snap["d_products"])
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of order value per month."""
+    snap = Snapshot(spark, folder)
+    return estimates.approx_order_value_quantiles(snap["f_orders"], snap["d_products"])
+
+
+def _identities(spark: SparkSession, folder: str, tables: list[str], prefix: str) -> DataFrame:
+    snap = Snapshot(spark, folder)
+    cols = [f"{prefix}_id", f"{prefix}_name", f"{prefix}_birthday", f"{prefix}_email"]
+    records = staging.union_all([snap[t].select(*cols) for t in tables])
+    return identity.resolve_identities(records, *cols)
+
+
+def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids of the three sites linked into identities."""
+    return _identities(spark, folder, ["craft_market_customers", "craft_market_orders_customers", "craft_market_wide"], "customer")
+
+
+def resolve_craftsman_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Craftsman ids of the three sites linked into identities."""
+    return _identities(spark, folder, ["craft_market_craftsmans", "craft_market_masters_products", "craft_market_wide"], "craftsman")
+
+
+# -- table sinks ----------------------------------------------------------------------
+
+def sink_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every site craftsman row, stamped with the run time, to d_craftsmans."""
+    wh = restored_warehouse(spark, folder, "sink-append", [model.CRAFTSMEN.table])
+    batch = Snapshot(spark, folder)[model.CRAFTSMEN.source].withColumn("load_dttm", timestamp_literal(loading.DEFAULT_LOAD_TS))
+    wh.append(model.CRAFTSMEN.table, batch)
+    return wh.table(model.CRAFTSMEN.table)
+
+
+def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace d_products by the site catalogue's product rows in one step."""
+    wh = restored_warehouse(spark, folder, "sink-overwrite", [model.PRODUCTS.table])
+    batch = (
+        Snapshot(spark, folder)[model.PRODUCTS.source]
+        .select(*model.PRODUCT_COLUMNS)
+        .withColumn("load_dttm", timestamp_literal(loading.DEFAULT_LOAD_TS))
+    )
+    wh.replace(model.PRODUCTS.table, batch)
+    return wh.table(model.PRODUCTS.table)
+
+
+def truncate_keep_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty f_orders, keeping its definition; returns the table as read back."""
+    wh = restored_warehouse(spark, folder, "truncate", [model.ORDERS.table])
+    wh.truncate(model.ORDERS.table)
+    return wh.table(model.ORDERS.table)

@@ -276,6 +276,10 @@ LOAD_WAREHOUSE_SQL = load_warehouse_sql(
     "craft_market_craftsmans", "craft_market_customers", "craft_market_masters_products", "craft_market_orders_customers"
 )
 
+SINK_APPEND_SQL = f"SELECT * FROM d_craftsmans UNION ALL SELECT *, {_TS} AS load_dttm FROM craft_market_craftsmans"
+SINK_OVERWRITE_SQL = f"SELECT {', '.join(model.PRODUCT_COLUMNS)}, {_TS} AS load_dttm FROM craft_market_masters_products"
+TRUNCATE_KEEP_SCHEMA_SQL = "SELECT * FROM f_orders WHERE false"
+
 ERASE_WAREHOUSE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS row_count, '{cols}' AS column_names"
     for name, cols in [
