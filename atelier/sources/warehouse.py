@@ -91,20 +91,33 @@ class Warehouse:
         target = self.table(table).schema
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
 
+    def _refresh(self, table: str) -> None:
+        # A write from another session (a streaming micro-batch runs in a
+        # cloned session) leaves this session's cached file listing stale.
+        self.spark.catalog.refreshTable(self.name(table))
+
     def append(self, table: str, df: DataFrame) -> None:
         self._aligned(table, df).write.insertInto(self.name(table), overwrite=False)
+        self._refresh(table)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Swap in a complete new version of an unpartitioned table in one catalog step."""
         folder = f"{self.location}/{table}__v{uuid.uuid4().hex[:12]}"
         self._aligned(table, df).write.mode("errorifexists").parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.name(table))
+        self._refresh(table)
 
     def overwrite(self, table: str, df: DataFrame, dynamic: bool = False) -> None:
         """``INSERT OVERWRITE``: all partitions, or only those present in ``df``."""
-        mode = "dynamic" if dynamic else "static"
-        self._aligned(table, df).write.option("partitionOverwriteMode", mode).insertInto(self.name(table), overwrite=True)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        conf = df.sparkSession.conf
+        previous = conf.get(key)
+        conf.set(key, "DYNAMIC" if dynamic else "STATIC")
+        try:
+            self._aligned(table, df).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            conf.set(key, previous)
+        self._refresh(table)
 
     def drop_partitions(self, table: str, column: str, values: list[str | None]) -> None:
         for v in values:
@@ -115,3 +128,4 @@ class Warehouse:
 
     def truncate(self, table: str) -> None:
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+        self._refresh(table)
