@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atelier import model
 from atelier.operators import identity
-from atelier.plans import consolidation, estimates, loading, mart, reports, staging
+from atelier.plans import consolidation, estimates, loading, mart, models, reports, staging
 from atelier.sources import csv_exports
 from atelier.functions import timestamp_literal
 from atelier.session import new_workspace
@@ -442,3 +442,18 @@ def truncate_keep_schema(spark: SparkSession, folder: str) -> DataFrame:
     wh = restored_warehouse(spark, folder, "truncate", [model.ORDERS.table])
     wh.truncate(model.ORDERS.table)
     return wh.table(model.ORDERS.table)
+
+
+# -- predictions ------------------------------------------------------------------------
+
+def predict_order_not_done(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each line of an open order ends not_done, learnt from finished orders."""
+    snap = Snapshot(spark, folder)
+    return models.predict_order_not_done(snap["f_orders"], snap["d_products"], snap["d_customers"])
+
+
+def forecast_craftsman_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's payout per craftsman from the trend of their filled monthly mart history."""
+    snap = Snapshot(spark, folder)
+    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"])
+    return models.forecast_next_month(models.monthly_payouts(mart.fill_empty_months(report)))

@@ -15,7 +15,7 @@ from atelier import model
 from atelier.functions import days_between, report_period, scale_amount
 from atelier.operators.joins import join_null_safe
 from atelier.operators.rows import current_dimension, least_row_per_key
-from atelier.plans.mart import craftsman_report, enrich_lines, group_metrics
+from atelier.plans.mart import CRAFTSMAN_REPORT_SQL, craftsman_report, enrich_lines, group_metrics
 
 GROSS = "decimal(25,2)"
 
@@ -579,3 +579,18 @@ SORT_MULTI_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY product_type ASC NULLS LAST, product_id ASC NULLS LAST) AS row_no, product_type, product_id
 FROM d_products
 """
+
+_MART_RECONCILE_TEMPLATE = f"""
+WITH fact AS (
+  SELECT {_PERIOD} AS report_period, CAST(sum(p.product_price) AS DOUBLE) AS fact_gross
+  FROM f_orders f JOIN {_P} p ON f.product_id = p.product_id
+  WHERE f.craftsman_id IN (SELECT craftsman_id FROM d_craftsmans) GROUP BY 1
+),
+mart AS (SELECT report_period, sum(craftsman_money + platform_money) AS mart_gross FROM ({{mart}}) AS m GROUP BY 1)
+SELECT coalesce(fact.report_period, mart.report_period) AS report_period,
+       coalesce(fact_gross, 0.0) AS fact_gross, coalesce(mart_gross, 0.0) AS mart_gross,
+       abs(coalesce(fact_gross, 0.0) - coalesce(mart_gross, 0.0)) <= 0.005 AS matches
+FROM fact FULL OUTER JOIN mart ON fact.report_period IS NOT DISTINCT FROM mart.report_period
+"""
+
+MART_RECONCILE_FACT_SQL = _MART_RECONCILE_TEMPLATE.replace("{mart}", CRAFTSMAN_REPORT_SQL)
