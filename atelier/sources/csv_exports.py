@@ -98,7 +98,8 @@ def tokenize(files: DataFrame) -> DataFrame:
                     out["record_no"].append(n)
                     out["header"].append(header)
                     out["fields"].append(record)
-            yield pd.DataFrame(out)
+            if out["record_no"]:
+                yield pd.DataFrame(out)
 
     spread = files.select("table_name", "path", "content").repartition("path")
     return spread.mapInPandas(tokenize_batches, TOKEN_SCHEMA)
@@ -106,7 +107,7 @@ def tokenize(files: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _typed(raw: Column, kind: T.DataType) -> Column:
