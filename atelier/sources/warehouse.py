@@ -113,17 +113,25 @@ class Warehouse:
         conf = df.sparkSession.conf
         previous = conf.get(key)
         conf.set(key, "DYNAMIC" if dynamic else "STATIC")
+        rows = self._aligned(table, df)
+        parts = self.partition_columns(table)
+        if parts:
+            # Gather each partition's rows into few tasks (splitting large ones)
+            # so a partitioned write makes a few files per partition, not one per task.
+            rows = rows.hint("rebalance", *parts)
         try:
-            self._aligned(table, df).write.insertInto(self.name(table), overwrite=True)
+            rows.write.insertInto(self.name(table), overwrite=True)
         finally:
             conf.set(key, previous)
         self._refresh(table)
 
+    def partition_columns(self, table: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
+
     def drop_partitions(self, table: str, column: str, values: list[str | None]) -> None:
         for v in values:
-            spec = "NULL" if v is None else "'" + str(v).replace("'", "''") + "'"
-            if v is None:
-                spec = "'__HIVE_DEFAULT_PARTITION__'"
+            text = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v).replace("'", "''")
+            spec = f"'{text}'"
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {spec})")
 
     def truncate(self, table: str) -> None:
