@@ -17,7 +17,7 @@ from atelier.sources import csv_exports
 from atelier.functions import timestamp_literal
 from atelier.session import new_workspace
 from atelier.sources.snapshot import Snapshot
-from atelier.sources.warehouse import Warehouse
+from atelier.sources.warehouse import DEFAULT_TABLES, Warehouse
 
 WAREHOUSE_TABLES = [
     model.CRAFTSMEN.table, model.CUSTOMERS.table, model.PRODUCTS.table, model.ORDERS.table, model.LOAD_LOG_TABLE,
@@ -116,9 +116,12 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erase_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty the warehouse tables (after building the mart); returns the emptied tables."""
-    wh = restored_warehouse(spark, folder, "erase")
-    loading.rebuild_mart(wh)
+    """Empty the warehouse tables the folder holds (a mart too, when there is one); returns the emptied tables."""
+    snap = Snapshot(spark, folder)
+    names = [n for n in WAREHOUSE_TABLES + [model.MART_TABLE] if snap.has(n)]
+    tables = {n: spec for n, spec in DEFAULT_TABLES.items() if n in names}
+    wh = Warehouse.create(spark, new_workspace(spark, "erase"), tables)
+    wh.restore(folder, names)
     return loading.erase_warehouse(wh)
 
 

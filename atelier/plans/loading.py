@@ -283,7 +283,6 @@ TRUNCATE_KEEP_SCHEMA_SQL = "SELECT * FROM f_orders WHERE false"
 ERASE_WAREHOUSE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS row_count, '{cols}' AS column_names"
     for name, cols in [
-        (model.MART_TABLE, ",".join(model.MART_COLUMNS)),
         (model.ORDERS.table, ",".join([*model.ORDER_COLUMNS, "load_dttm"])),
         (model.CRAFTSMEN.table, ",".join([*model.CRAFTSMAN_COLUMNS, "load_dttm"])),
         (model.CUSTOMERS.table, ",".join([*model.CUSTOMER_COLUMNS, "load_dttm"])),

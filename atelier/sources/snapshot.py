@@ -6,6 +6,7 @@ in the session zone, which jobs run as UTC) so every table shares one type.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,3 +45,11 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table (works for any file system Spark reads)."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        return True
