@@ -58,18 +58,14 @@ def platform_monthly_revenue(orders: DataFrame, products: DataFrame) -> DataFram
 
 def craftsman_lifetime_summary(orders: DataFrame, products: DataFrame, customers: DataFrame, craftsmen: DataFrame) -> DataFrame:
     """Whole-history summary per known craftsman with orders."""
-    metrics = group_metrics(
-        _lines(orders, products),
-        ["craftsman_id"],
-        extra=[
-            F.min("report_period").alias("first_period"),
-            F.max("report_period").alias("last_period"),
-            F.count_distinct("report_period").alias("active_months"),
-        ],
-    )
+    metrics = group_metrics(_lines(orders, products), ["craftsman_id"], spans=["report_period"])
     known = craftsmen.select("craftsman_id").where(F.col("craftsman_id").isNotNull()).distinct()
     return metrics.join(known, "craftsman_id", "left_semi").select(
-        "craftsman_id", "first_period", "last_period", "active_months", "count_order", "craftsman_money",
+        "craftsman_id",
+        F.col("first_report_period").alias("first_period"),
+        F.col("last_report_period").alias("last_period"),
+        F.col("distinct_report_period").alias("active_months"),
+        "count_order", "craftsman_money",
         "avg_price_order", "count_order_done",
         F.col("median_time_order_completed").alias("median_completion_days"),
     )
@@ -92,7 +88,7 @@ def customer_report(orders: DataFrame, products: DataFrame, customers: DataFrame
     metrics = group_metrics(
         _lines(orders, products),
         ["customer_id", "report_period"],
-        extra=[F.mode("craftsman_id", deterministic=True).alias("top_craftsman_id")],
+        top={"top_product_category": "product_type", "top_craftsman_id": "craftsman_id"},
     )
     names = current_dimension(customers, "customer_id").select("customer_id", "customer_name")
     return metrics.join(names, "customer_id", "inner").select(
@@ -311,19 +307,26 @@ def filter_like_prefix(files: DataFrame, prefix: str = "complete_") -> DataFrame
     return files.select("path", file_name().alias("file_name"), "modified_at").where(F.col("file_name").startswith(prefix))
 
 
-def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` as an inner join plus the unmatched left rows.
+def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
+    """``left LEFT JOIN right ON left.left_key = right.right_key`` as an inner join
+    plus the unmatched left rows.
 
     A left outer join can only split skewed partitions of its left side; as an
-    inner join either side of a hot key can be split, and the unmatched rows
-    come from a separate anti-join.
+    inner join either side of a hot key can be split by adaptive execution,
+    and the unmatched rows come from a separate anti-join.  The right key is
+    dropped from the output when it has the left key's name.
     """
-    matched = left.join(right, key, "inner")
-    unmatched = left.join(right.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    for c in right.columns:
-        if c != key:
+    right_key = right_key or left_key
+    cond = left[left_key] == right[right_key]
+    matched = left.join(right, cond, "inner")
+    if right_key == left_key:
+        matched = matched.drop(right[right_key])
+    keys = right.select(F.col(right_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_k"], "left_anti")
+    for c in matched.columns:
+        if c not in unmatched.columns:
             unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched)
+    return matched.unionByName(unmatched.select(*matched.columns))
 
 
 def craftsman_products(craftsmen: DataFrame, catalogue: DataFrame) -> DataFrame:

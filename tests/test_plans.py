@@ -14,7 +14,8 @@ def test_mart_plan_has_no_python_and_reuses_the_fact_scan(spark, data_dir):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     physical = plan(df)
     assert "PythonUDF" not in text and "ArrowEvalPython" not in physical and "BatchEvalPython" not in physical
-    assert "Expand" not in physical
+    assert physical.count("f_orders.parquet") == 1
+    assert "count(distinct" not in physical.lower()
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_dir):
@@ -29,3 +30,11 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, data_dir):
     df = jobs.top_craftsmen_by_month(spark, f"{data_dir}/sf0.01")
     physical = plan(df)
     assert "WindowGroupLimit" in physical
+
+
+def test_left_join_on_differently_named_keys(spark):
+    parents = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "n")], "x bigint, name string")
+    children = spark.createDataFrame([(1, 10), (1, 11), (None, 12), (3, 13)], "y bigint, child bigint")
+    out = reports.left_join_skew_safe(parents, children, "x", "y")
+    got = sorted((r.x or 0, r.name, r.y, r.child) for r in out.collect())
+    assert got == [(0, "n", None, None), (1, "a", 1, 10), (1, "a", 1, 11), (2, "b", None, None), (2, "b", None, None)]
