@@ -2,6 +2,7 @@
 
 from atelier.functions.columns import (
     age_days,
+    age_years,
     case_when_status,
     days_between,
     empty_to_null,
@@ -17,6 +18,7 @@ from atelier.functions.columns import (
 
 __all__ = [
     "age_days",
+    "age_years",
     "case_when_status",
     "days_between",
     "empty_to_null",

@@ -44,6 +44,11 @@ def age_days(born: str | Column, as_of: str | dt.date | Column | None = None) ->
     return F.datediff(ref, _col(born))
 
 
+def age_years(born: str | Column, as_of: str | dt.date | Column | None = None, days_per_year: float = 365.25) -> Column:
+    """Fractional age in years on ``as_of``: whole days lived divided by ``days_per_year``."""
+    return age_days(born, as_of) / F.lit(days_per_year)
+
+
 def scale_amount(amount: str | Column, rate: str | Decimal) -> Column:
     """Money times an exact decimal rate, kept in decimal arithmetic."""
     return _col(amount) * F.lit(Decimal(str(rate)))

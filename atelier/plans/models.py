@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import model
-from atelier.functions import age_days
+from atelier.functions import age_years
 from atelier.operators.rows import current_dimension
 from atelier.plans.mart import DEFAULT_AS_OF
 
@@ -65,7 +65,7 @@ def order_line_features(orders: DataFrame, products: DataFrame, customers: DataF
         .select(
             "order_id", "product_id", "craftsman_id", "customer_id", "order_status", "label",
             F.coalesce(F.col("product_price").cast("double"), F.lit(0.0)).alias("price"),
-            F.coalesce(age_days("customer_birthday", as_of) / F.lit(model.DAYS_PER_YEAR), F.lit(0.0)).alias("buyer_age"),
+            F.coalesce(age_years("customer_birthday", as_of, model.DAYS_PER_YEAR), F.lit(0.0)).alias("buyer_age"),
             F.col("order_lines").cast("double").alias("order_lines"),
             F.coalesce(F.month("order_created_date").cast("double"), F.lit(0.0)).alias("created_month"),
             F.coalesce("craftsman_not_done_rate", F.lit(overall)).alias("craftsman_not_done_rate"),
