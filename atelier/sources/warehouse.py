@@ -63,8 +63,10 @@ class Warehouse:
             wh.define(name, schema, part)
         return wh
 
-    def define(self, name: str, schema: T.StructType, partition_by: str | None = None) -> None:
-        parts = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    def define(self, name: str, schema: T.StructType, partition_by: str | list[str] | None = None) -> None:
+        """Create a table (if absent); ``partition_by`` columns must come last in ``schema``."""
+        columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+        parts = f" PARTITIONED BY ({', '.join(columns)})" if columns else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet{parts}")
 
     def restore(self, folder: str, names: list[str]) -> "Warehouse":
