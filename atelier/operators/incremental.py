@@ -7,14 +7,14 @@ so the work is one shuffle of the source and of the target keys.
 
 from __future__ import annotations
 
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import model
 from atelier.functions import next_load_id, timestamp_literal
-from atelier.operators.rows import latest_row_per_key, least_row_per_key
+from atelier.functions import nulls_last_key
+from atelier.operators.rows import least_row_per_key
 
 
 def new_key_rows(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
@@ -52,52 +52,84 @@ def new_order_lines(source: DataFrame, target: DataFrame, load_ts, spec: model.E
     return fresh.select(*spec.columns).withColumn("load_dttm", timestamp_literal(load_ts))
 
 
-def _same_row(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
     """The dimension after applying new and changed source rows, one row per key.
 
     * key only in the target: its current row (latest load, then least);
-    * source row equal to a stored row of its key: that stored row, load time kept;
-    * otherwise: the source row stamped with ``load_ts``.
+    * the key's chosen source row (least, nulls last) equals a stored row of
+      that key: that stored row, with its (latest) load time;
+    * otherwise: the chosen source row stamped with ``load_ts``.
+
+    Source and target rows are shuffled together once by key; grouping by
+    the whole row and then by key both reuse that partitioning.
     """
     cols = list(spec.columns)
-    chosen = least_row_per_key(source.select(*cols), spec.key).alias("s")
-    stored = target.select(*cols, "load_dttm").alias("t")
-    unchanged = (
-        chosen.join(stored, _same_row(chosen, stored, cols), "inner")
-        .select(*[F.col(f"t.{c}").alias(c) for c in cols], F.col("t.load_dttm").alias("load_dttm"))
+    attrs = spec.attributes
+    rows = (
+        source.select(*cols, F.lit(None).cast("timestamp").alias("load_dttm"), F.lit(1).alias("_side"))
+        .unionByName(target.select(*cols, F.col("load_dttm").cast("timestamp").alias("load_dttm"), F.lit(2).alias("_side")))
+        .where(F.col(spec.key).isNotNull())
+        .repartition(spec.key)
     )
-    unchanged = latest_row_per_key(unchanged, spec.key)
-    changed = (
-        chosen.join(unchanged.select(spec.key), spec.key, "left_anti")
-        .withColumn("load_dttm", timestamp_literal(load_ts))
+    versions = rows.groupBy(*cols).agg(
+        F.bit_or("_side").alias("_sides"),
+        F.max(F.when(F.col("_side") == F.lit(2), F.col("load_dttm"))).alias("_stored"),
     )
-    untouched = latest_row_per_key(target.select(*cols, "load_dttm"), spec.key).join(
-        chosen.select(spec.key), spec.key, "left_anti"
+    in_source = F.col("_sides").bitwiseAND(F.lit(1)) != F.lit(0)
+    in_target = F.col("_sides").bitwiseAND(F.lit(2)) != F.lit(0)
+    per_key = versions.groupBy(spec.key).agg(
+        F.min(F.when(in_source, F.struct(*nulls_last_key(attrs, prefix="_o"), F.col("_stored")))).alias("_new"),
+        F.min(
+            F.when(
+                in_target,
+                F.struct(
+                    (F.lit(0) - F.unix_micros("_stored")).alias("_t"),
+                    *nulls_last_key(attrs, prefix="_o"),
+                    F.col("_stored"),
+                ),
+            )
+        ).alias("_old"),
     )
-    return untouched.unionByName(unchanged).unionByName(changed.select(*cols, "load_dttm"))
+    has_new = F.col("_new").isNotNull()
+    return per_key.select(
+        spec.key,
+        *[F.when(has_new, F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c) for c in attrs],
+        F.when(has_new, F.coalesce(F.col("_new._stored"), timestamp_literal(load_ts)))
+        .otherwise(F.col("_old._stored"))
+        .alias("load_dttm"),
+    ).select(*cols, "load_dttm")
 
 
 def changed_orders(source: DataFrame, target: DataFrame, spec: model.EntitySpec = model.ORDERS) -> DataFrame:
-    """Order ids of the source whose set of distinct lines differs from the target's."""
+    """Order ids of the source whose set of distinct lines differs from the target's.
+
+    Both sides' lines are shuffled once by order id; grouping by the whole
+    line (nulls equal) then marks on which side each distinct line occurs,
+    and grouping by order flags orders with a line on one side only.  Both
+    groupings reuse the order-id partitioning, so there is a single shuffle.
+    """
     cols = list(spec.columns)
-    src = source.select(*cols).where(F.col(spec.key).isNotNull()).distinct().alias("s")
-    tgt = target.select(*cols).where(F.col(spec.key).isNotNull()).distinct().alias("t")
-    cond = _same_row(src, tgt, cols)
-    only_source = src.join(tgt, cond, "left_anti").select(spec.key)
-    only_target = tgt.join(src, cond, "left_anti").select(spec.key).join(src.select(spec.key).distinct(), spec.key, "left_semi")
-    return only_source.unionByName(only_target).distinct()
+    lines = (
+        source.select(*cols, F.lit(1).alias("_side"))
+        .unionByName(target.select(*cols, F.lit(2).alias("_side")))
+        .where(F.col(spec.key).isNotNull())
+        .repartition(spec.key)
+    )
+    sides = lines.groupBy(*cols).agg(F.bit_or("_side").alias("_sides"))
+    per_order = sides.groupBy(spec.key).agg(
+        F.max(F.col("_sides") != F.lit(3)).alias("_differs"),
+        F.max(F.col("_sides") != F.lit(2)).alias("_in_source"),
+    )
+    return per_order.where(F.col("_differs") & F.col("_in_source")).select(spec.key)
 
 
 def upsert_orders(source: DataFrame, target: DataFrame, load_ts, spec: model.EntitySpec = model.ORDERS) -> DataFrame:
     """The fact after replacing every line of each changed or new order with
     the source's distinct lines (stamped ``load_ts``); other orders and rows
-    with a null order id stay as stored."""
+    with a null order id stay as stored.  The changed ids are checkpointed
+    once and used by both halves."""
     cols = list(spec.columns)
-    changed = changed_orders(source, target, spec)
+    changed = changed_orders(source, target, spec).checkpoint()
     kept = target.select(*cols, "load_dttm").join(changed, spec.key, "left_anti")
     fresh = (
         source.select(*cols).where(F.col(spec.key).isNotNull())
