@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(column: str, rsd: float = 0.01) -> Column:
+def approx_distinct(column: str, rsd: float = 0.02) -> Column:
     """HyperLogLog++ estimate of distinct non-null values (0 when there are none)."""
     return F.approx_count_distinct(column, rsd=rsd)
 

@@ -11,7 +11,7 @@ from atelier.operators import sketches
 from atelier.operators.rows import current_dimension
 
 
-def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Lines (exact) and estimated distinct buyers per craftsman and month."""
     return (
         orders.withColumn("report_period", report_period())
