@@ -33,11 +33,16 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/atelier/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(master: str = "local[*]", app: str = "atelier", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution on."""
+def build_session(master: str | None = None, app: str = "atelier", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, adaptive execution on.
+
+    ``master`` defaults to whatever ``spark-submit`` or the environment sets.
+    """
+    b = SparkSession.builder
+    if master:
+        b = b.master(master)
     b = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        b.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

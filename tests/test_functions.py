@@ -68,3 +68,11 @@ def test_least_and_latest_row(spark):
     assert least == {1: ("z", "a"), 2: ("w", "y")}
     latest = {r.k: (r.a, r.b) for r in latest_row_per_key(df, "k").collect()}
     assert latest == {1: ("z", "a"), 2: ("x", "y")}
+
+
+def test_command_line_lists_every_job():
+    from atelier.__main__ import available_jobs
+
+    names = available_jobs()
+    assert {"craftsman_report", "load_warehouse", "stage_sources", "resolve_customer_identities"} <= set(names)
+    assert "restored_warehouse" not in names and "site_sources" not in names
