@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from atelier.plans import jobs
 from atelier.session import build_session
 
@@ -22,6 +24,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     }
 
 
