@@ -3,8 +3,9 @@
 Records become ``(id, token)`` edges, one per normalised email and one per
 normalised name with birthday; ids sharing a token are linked.  Components
 are found by alternating min-label propagation over this bipartite graph
-(ids → tokens → ids), one pair of joins and aggregates per step, with a
-checkpoint after each step to cut lineage.  No pairs within a token are ever
+(ids → tokens → ids) with pointer jumping (each id adopts its label's
+label), a few joins and aggregates per step, with a checkpoint after each
+step to cut lineage.  No pairs within a token are ever
 emitted, so a token shared by millions of ids costs one aggregate row.
 """
 
@@ -39,8 +40,15 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_steps: int = 100)
     for _ in range(max_steps):
         token_label = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
         offered = edges.join(token_label, "token").select("id", "label")
+        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is an id of the same group, so adopting the
+        # label's own label shortens long chains geometrically.
+        spread = spread.checkpoint()
+        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("_next"))
         updated = (
-            labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+            spread.join(hop, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
+            .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") < F.col("_old")).limit(1).count()
         labels = updated

@@ -76,3 +76,11 @@ def test_chain_links_transitively(spark):
     df = spark.createDataFrame(rows, "id bigint, name string, born date, email string")
     got = {r.id: r.identity_id for r in resolve_identities(df, "id", "name", "born", "email").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
+def test_long_chain_collapses_to_its_least_id(spark):
+    # Made-up chain: id i shares an email with id i + 1, so all 60 ids form one group.
+    rows = [(i, None, None, f"p{i}@x.test") for i in range(60)] + [(i + 1, None, None, f"p{i}@x.test") for i in range(59)]
+    df = spark.createDataFrame(rows, "id bigint, name string, born date, email string")
+    got = {r.id: r.identity_id for r in resolve_identities(df, "id", "name", "born", "email").collect()}
+    assert got == {i: 0 for i in range(60)}
