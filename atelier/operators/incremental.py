@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atelier import model
 from atelier.functions import next_load_id, timestamp_literal
 from atelier.functions import nulls_last_key
+from atelier.operators.joins import join_null_safe
 from atelier.operators.rows import least_row_per_key
 
 
@@ -39,17 +40,21 @@ def new_key_rows_compat(source: DataFrame, target: DataFrame, spec: model.Entity
 
 
 def new_order_lines(source: DataFrame, target: DataFrame, load_ts, spec: model.EntitySpec = model.ORDERS) -> DataFrame:
-    """Every distinct line of the orders the target has not seen.
+    """Every distinct line of the orders the target had not seen before this run.
 
-    The result is hash-partitioned by order id before de-duplication, so all
-    lines of an order are written by the same task into the same file.  A
-    write that stops part way therefore leaves whole orders only, and a rerun
-    adds exactly the missing ones.
+    Orders are new when no target row of an earlier run (another load time)
+    holds them.  Lines that a stopped attempt of this same run (same load
+    time) already wrote are left out, line by line, so a rerun adds exactly
+    what is missing however the stopped write was split into files.
     """
-    lines = source.select(*spec.columns).where(F.col(spec.key).isNotNull()).repartition(spec.key)
-    seen = target.select(spec.key).where(F.col(spec.key).isNotNull())
-    fresh = lines.join(seen, spec.key, "left_anti").distinct()
-    return fresh.select(*spec.columns).withColumn("load_dttm", timestamp_literal(load_ts))
+    ts = timestamp_literal(load_ts)
+    cols = list(spec.columns)
+    lines = source.select(*cols).where(F.col(spec.key).isNotNull())
+    earlier = target.where(~F.col("load_dttm").eqNullSafe(ts)).select(spec.key).where(F.col(spec.key).isNotNull())
+    fresh = lines.join(earlier, spec.key, "left_anti").distinct()
+    written = target.where(F.col("load_dttm") == ts).select(*cols)
+    fresh = join_null_safe(fresh, written, cols, "left_anti")
+    return fresh.select(*cols).withColumn("load_dttm", ts)
 
 
 def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
@@ -60,8 +65,9 @@ def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpe
       that key: that stored row, with its (latest) load time;
     * otherwise: the chosen source row stamped with ``load_ts``.
 
-    Source and target rows are shuffled together once by key; grouping by
-    the whole row and then by key both reuse that partitioning.
+    Source and target rows are grouped by whole row (exact repeats collapse
+    map-side, and a key's versions spread over tasks), then by key with
+    partial aggregation, so a key holding a third of the rows stays cheap.
     """
     cols = list(spec.columns)
     attrs = spec.attributes
@@ -69,7 +75,6 @@ def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpe
         source.select(*cols, F.lit(None).cast("timestamp").alias("load_dttm"), F.lit(1).alias("_side"))
         .unionByName(target.select(*cols, F.col("load_dttm").cast("timestamp").alias("load_dttm"), F.lit(2).alias("_side")))
         .where(F.col(spec.key).isNotNull())
-        .repartition(spec.key)
     )
     versions = rows.groupBy(*cols).agg(
         F.bit_or("_side").alias("_sides"),
@@ -103,17 +108,16 @@ def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpe
 def changed_orders(source: DataFrame, target: DataFrame, spec: model.EntitySpec = model.ORDERS) -> DataFrame:
     """Order ids of the source whose set of distinct lines differs from the target's.
 
-    Both sides' lines are shuffled once by order id; grouping by the whole
-    line (nulls equal) then marks on which side each distinct line occurs,
-    and grouping by order flags orders with a line on one side only.  Both
-    groupings reuse the order-id partitioning, so there is a single shuffle.
+    Grouping both sides' lines by the whole line (nulls equal) marks on which
+    side each distinct line occurs; grouping those by order flags orders with
+    a line on one side only.  Both aggregates combine map-side, so an order
+    with very many lines is spread over tasks before the final merge.
     """
     cols = list(spec.columns)
     lines = (
         source.select(*cols, F.lit(1).alias("_side"))
         .unionByName(target.select(*cols, F.lit(2).alias("_side")))
         .where(F.col(spec.key).isNotNull())
-        .repartition(spec.key)
     )
     sides = lines.groupBy(*cols).agg(F.bit_or("_side").alias("_sides"))
     per_order = sides.groupBy(spec.key).agg(

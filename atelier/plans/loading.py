@@ -4,8 +4,9 @@ A run has one load timestamp.  Each step is restart-safe on its own:
 
 * dimension loads add only keys the table lacks, so a rerun adds what a
   stopped run did not;
-* the fact load writes all lines of an order from one task into one file, so
-  a stopped write leaves whole orders and a rerun adds the rest;
+* the fact load adds the lines of orders unseen before the run, minus lines
+  this run already wrote, so a rerun after a stopped write adds exactly the
+  missing lines;
 * the load log is written after the loads and only if the run is not logged;
 * the mart is rewritten in full (or by period) from the warehouse tables.
 

@@ -136,8 +136,9 @@ def test_restarted_run_equals_one_run(spark, data_dir):
     for spec in loading.DIMENSIONS[:2]:
         loading.load_dimension(wh, sources[spec.source], spec, TS)
     lines = incremental.new_order_lines(sources[model.ORDERS.source], wh.table(model.ORDERS.table), TS)
-    # Made-up stop: only the files of the first two of four tasks were committed.
-    wh.append(model.ORDERS.table, lines.repartition(4, "order_id").where(F.spark_partition_id() < 2).checkpoint())
+    # Made-up stop: only the files of the first two of four tasks were committed,
+    # and lines are spread over tasks at random, so some orders are half written.
+    wh.append(model.ORDERS.table, lines.repartition(4).where(F.spark_partition_id() < 2).checkpoint())
     assert rows_of(loading.load_warehouse(wh, sources)) == expected_mart
     for table in jobs.WAREHOUSE_TABLES:
         assert rows_of(wh.table(table)) == rows_of(whole.table(table)), table
@@ -155,3 +156,18 @@ def test_erase_keeps_definitions(spark, data_dir):
     for t in loading.ERASE_ORDER:
         assert wh.table(t).count() == 0 and wh.table(t).schema == before[t]
         assert report[t].column_names == ",".join(before[t].fieldNames())
+
+
+def test_fact_load_completes_a_half_written_order(spark):
+    day = d.date(2024, 5, 1)
+    source = order_rows(spark, [
+        (7, 10, 1, 3, day, None, "created"),
+        (7, 11, 1, 3, day, None, "created"),
+        (7, 12, 1, 3, day, None, "created"),
+    ])
+    # Made-up stop: one of the order's three lines was written before the run stopped.
+    target = source.where("product_id = 10").withColumn("load_dttm", F.lit(NEW))
+    fresh = incremental.new_order_lines(source, target, TS)
+    assert sorted(r.product_id for r in fresh.collect()) == [11, 12]
+    earlier = source.where("product_id = 10").withColumn("load_dttm", F.lit(OLD))
+    assert incremental.new_order_lines(source, earlier, TS).count() == 0
