@@ -31,7 +31,7 @@ def new_key_rows(source: DataFrame, target: DataFrame, spec: model.EntitySpec, l
 
 
 def new_key_rows_compat(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
-    """The original new-key rule: every distinct source row whose key matches
+    """The legacy new-key rule: every distinct source row whose key matches
     no target key.  Conflicting versions of a new key are all kept, and null
     keys always pass, so they are added again by every run."""
     distinct = source.select(*spec.columns).distinct()

@@ -48,7 +48,7 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def craftsman_report_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart as the original warehouse code computed it (repeats and ties included)."""
+    """The mart in its legacy form, for reconciling older reports (repeats and ties included)."""
     snap = Snapshot(spark, folder)
     return mart.craftsman_report_compat(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"])
 
@@ -96,7 +96,7 @@ def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_load_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The original new-key load of the craftsman dimension; returns d_craftsmans after one run."""
+    """The legacy new-key load of the craftsman dimension; returns d_craftsmans after one run."""
     wh = restored_warehouse(spark, folder, "load-compat", [model.CRAFTSMEN.table])
     loading.load_dimension_compat(wh, Snapshot(spark, folder)[model.CRAFTSMEN.source], model.CRAFTSMEN)
     return wh.table(model.CRAFTSMEN.table)

@@ -39,7 +39,7 @@ def load_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, loa
 
 
 def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> None:
-    """Append with the original rule (see :func:`incremental.new_key_rows_compat`)."""
+    """Append with the legacy rule (see :func:`incremental.new_key_rows_compat`)."""
     fresh = incremental.new_key_rows_compat(source, wh.table(spec.table), spec, load_ts)
     wh.append(spec.table, fresh.checkpoint())
 
