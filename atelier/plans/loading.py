@@ -15,13 +15,14 @@ A second run with the same inputs and timestamp therefore changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier import model
 from atelier.functions import report_period
 from atelier.operators import incremental
-from atelier.operators.joins import join_null_safe
 from atelier.plans.mart import DEFAULT_AS_OF, craftsman_report
 from atelier.sources.warehouse import Warehouse
 
@@ -45,8 +46,13 @@ def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySp
 
 
 def load_facts(wh: Warehouse, source: DataFrame, load_ts=DEFAULT_LOAD_TS) -> None:
-    """Append every distinct line of orders the fact lacks."""
-    wh.append(model.ORDERS.table, incremental.new_order_lines(source, wh.table(model.ORDERS.table), load_ts))
+    """Append every distinct line of orders the fact lacks.
+
+    Lines are sorted by creation date inside each task so every file's
+    row groups cover narrow date ranges, which period refreshes then skip.
+    """
+    fresh = incremental.new_order_lines(source, wh.table(model.ORDERS.table), load_ts)
+    wh.append(model.ORDERS.table, fresh.sortWithinPartitions("order_created_date"))
 
 
 def record_run(wh: Warehouse, load_ts=DEFAULT_LOAD_TS) -> None:
@@ -144,17 +150,32 @@ def refresh_mart(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_L
     """
     since = _watermark(wh)
     load_sources(wh, sources, load_ts)
-    periods = affected_periods(wh, since).checkpoint()
-    fact = wh.table(model.ORDERS.table).withColumn("report_period", report_period())
-    orders = join_null_safe(fact, periods, ["report_period"], "left_semi").drop("report_period")
+    periods = [r[0] for r in affected_periods(wh, since).collect()]
+    orders = wh.table(model.ORDERS.table).where(created_in_periods(periods))
     fresh = report_from(wh, as_of, orders).checkpoint()
     wh.overwrite(model.MART_TABLE, fresh, dynamic=True)
-    emptied = join_null_safe(periods, fresh.select("report_period").distinct(), ["report_period"], "left_anti")
-    wh.drop_partitions(model.MART_TABLE, "report_period", [r[0] for r in emptied.collect()])
+    kept = {r[0] for r in fresh.select("report_period").distinct().collect()}
+    wh.drop_partitions(model.MART_TABLE, "report_period", [p for p in periods if p not in kept])
     record_run(wh, load_ts)
     return wh.table(model.MART_TABLE)
 
 
+def created_in_periods(periods: list[str | None], column: str = "order_created_date") -> Column:
+    """Rows whose creation month is one of ``periods`` (``yyyy-MM``; None for a null date).
+
+    Written as date ranges so Parquet skips row groups by their min/max
+    statistics; the list is bounded by the calendar, not by the data.
+    """
+    cond = F.lit(False)
+    for p in sorted({p for p in periods if p is not None}):
+        start = dt.date.fromisoformat(f"{p}-01")
+        end = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
+        cond = cond | ((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
+    if None in periods:
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
 def upsert_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """Apply new and changed rows, keeping one current row per key; one-step replace."""
     wh.replace(spec.table, incremental.upsert_dimension(source, wh.table(spec.table), spec, load_ts))

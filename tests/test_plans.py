@@ -38,3 +38,17 @@ def test_left_join_on_differently_named_keys(spark):
     out = reports.left_join_skew_safe(parents, children, "x", "y")
     got = sorted((r.x or 0, r.name, r.y, r.child) for r in out.collect())
     assert got == [(0, "n", None, None), (1, "a", 1, 10), (1, "a", 1, 11), (2, "b", None, None), (2, "b", None, None)]
+
+
+def test_period_filter_reaches_the_parquet_scan(spark, data_dir):
+    import datetime as d
+
+    from atelier.plans.loading import created_in_periods
+
+    fact = Snapshot(spark, f"{data_dir}/sf0.01")["f_orders"]
+    df = fact.where(created_in_periods(["2023-12", None]))
+    physical = plan(df)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_created_date,2023-12-01),LessThan(order_created_date,2024-01-01)" in physical
+    days = {r.order_created_date for r in df.select("order_created_date").distinct().collect()}
+    assert None in days and all(x is None or (x.year, x.month) == (2023, 12) for x in days)
+    assert any(x is not None and x >= d.date(2023, 12, 1) for x in days)
