@@ -328,7 +328,7 @@ def agg_load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records read, accepted and rejected per staged export file."""
     files = _files(spark, folder)
     routes = csv_exports.route_files(files).checkpoint()
-    parsed = csv_exports.parse_exports(files)
+    parsed = csv_exports.parse_exports(files, routes=routes)
     return staging.union_all([
         csv_exports.file_counts(df, routes.where(routes.table_name == t)) for t, df in parsed.items()
     ])

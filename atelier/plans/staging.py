@@ -45,7 +45,7 @@ def stage_sources(files: DataFrame, staging: Warehouse, tables: list[str] = csv_
     """
     routes = csv_exports.route_files(files, tables).checkpoint()
     csv_exports.require_routes(routes, tables)
-    parsed = csv_exports.parse_exports(files, tables)
+    parsed = csv_exports.parse_exports(files, tables, routes=routes)
     for t in tables:
         staging.replace(t, csv_exports.accepted(parsed[t], model.SOURCE_SCHEMAS[t]))
     staging.replace(QUARANTINE_TABLE, union_all([csv_exports.rejected(parsed[t]) for t in tables]))

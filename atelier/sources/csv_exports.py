@@ -152,13 +152,16 @@ def parse_exports(
     tables: list[str] = STAGING_TABLES,
     defaults: dict[str, dict[str, object]] | None = None,
     newest_only: bool = True,
+    routes: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Typed records per table (see :func:`bind_and_type`), from the routed files.
 
+    ``routes`` (``table_name``, ``path``) may be passed when already computed.
     Tokenised records are checkpointed once and shared by every table, so
     the text is parsed a single time however many outputs read it.
     """
-    routes = route_files(files, tables) if newest_only else matching_files(files, tables).select("table_name", "path")
+    if routes is None:
+        routes = route_files(files, tables) if newest_only else matching_files(files, tables).select("table_name", "path")
     chosen = files.select("path", "content").join(routes.select("table_name", "path"), "path", "inner")
     tokens = tokenize(chosen).checkpoint()
     return {
