@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier import model
+from atelier.functions import timestamp_literal
 from atelier.operators import identity
 from atelier.plans import consolidation, estimates, loading, mart, models, reports, staging
-from atelier.sources import csv_exports
-from atelier.functions import timestamp_literal
 from atelier.session import new_workspace
+from atelier.sources import csv_exports
 from atelier.sources.snapshot import Snapshot
 from atelier.sources.warehouse import DEFAULT_TABLES, Warehouse
 
@@ -34,6 +34,7 @@ def restored_warehouse(spark: SparkSession, folder: str, label: str, names: list
 
 
 def site_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four site tables the warehouse loads read, by name."""
     snap = Snapshot(spark, folder)
     return {name: snap[name] for name in SITE_TABLES}
 
