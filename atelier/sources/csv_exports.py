@@ -82,25 +82,27 @@ def tokenize(files: DataFrame) -> DataFrame:
         import pandas as pd
 
         for pdf in batches:
-            out = {"table_name": [], "source_path": [], "record_no": [], "header": [], "fields": []}
             for table, path, content in zip(pdf["table_name"], pdf["path"], pdf["content"]):
                 header = None
-                n = 0
+                records = []
                 for record in csv.reader(io.StringIO(content or "", newline=""), strict=False):
                     if not record:
                         continue
                     if header is None:
                         header = record
                         continue
-                    n += 1
-                    out["table_name"].append(table)
-                    out["source_path"].append(path)
-                    out["record_no"].append(n)
-                    out["header"].append(header)
-                    out["fields"].append(record)
-            if out["record_no"]:
-                yield pd.DataFrame(out)
-
+                    records.append(record)
+                if records:
+                    n = len(records)
+                    yield pd.DataFrame({
+                        "table_name": [table] * n,
+                        "source_path": [path] * n,
+                        "record_no": list(range(1, n + 1)),
+                        "header": [header] * n,
+                        "fields": records,
+                    })
+
+    # One output frame per file keeps a task's memory to one file's records.
     spread = files.select("table_name", "path", "content").repartition("path")
     return spread.mapInPandas(tokenize_batches, TOKEN_SCHEMA)
 
