@@ -177,6 +177,17 @@ def craftsman_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.craftsman_lifetime_summary(*_warehouse_inputs(spark, folder))
 
 
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's whole history in one row."""
+    snap = Snapshot(spark, folder)
+    return reports.customer_lifetime_summary(snap["f_orders"], snap["d_products"], snap["d_customers"])
+
+
+def craftsman_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-order-month cohort of craftsmen still selling k months later."""
+    return reports.craftsman_cohort_retention(Snapshot(spark, folder)["f_orders"])
+
+
 def category_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per product category."""
     snap = Snapshot(spark, folder)

@@ -71,6 +71,53 @@ def craftsman_lifetime_summary(orders: DataFrame, products: DataFrame, customers
     )
 
 
+def customer_lifetime_summary(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whole-history summary per known buyer: active span, orders, spend, order value,
+    favourite category and favourite craftsman."""
+    metrics = group_metrics(
+        _lines(orders, products),
+        ["customer_id"],
+        top={"top_product_category": "product_type", "top_craftsman_id": "craftsman_id"},
+        spans=["report_period"],
+    )
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return metrics.join(known, "customer_id", "left_semi").select(
+        "customer_id",
+        F.col("first_report_period").alias("first_period"),
+        F.col("last_report_period").alias("last_period"),
+        F.col("distinct_report_period").alias("active_months"),
+        "count_order",
+        F.col("gross_sales").cast("double").alias("spend"),
+        "avg_price_order",
+        "top_product_category",
+        "top_craftsman_id",
+    )
+
+
+def craftsman_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Craftsmen grouped by the month of their first order: how many sell again k months later.
+
+    One row per cohort month and k ≥ 0 with at least one active craftsman:
+    ``craftsmen`` active in month cohort + k, ``cohort_size`` and their ratio.
+    Orders without a creation date are left out.
+    """
+    month = F.trunc("order_created_date", "month")
+    active = orders.where(F.col("order_created_date").isNotNull()).select("craftsman_id", month.alias("month")).distinct()
+    first = active.groupBy("craftsman_id").agg(F.min("month").alias("cohort"))
+    spans = active.join(first, "craftsman_id").select(
+        "craftsman_id", "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    )
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = spans.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("craftsmen"))
+    return counts.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_period"),
+        "months_since",
+        "craftsmen",
+        "cohort_size",
+        (F.col("craftsmen") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def category_monthly_report(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly lines, orders, gross sales and selling craftsmen per product category."""
     lines = _priced(orders, products, "inner")
@@ -597,3 +644,54 @@ FROM fact FULL OUTER JOIN mart ON fact.report_period IS NOT DISTINCT FROM mart.r
 """
 
 MART_RECONCILE_FACT_SQL = _MART_RECONCILE_TEMPLATE.replace("{mart}", CRAFTSMAN_REPORT_SQL)
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+WITH lines AS (
+  SELECT f.*, {_PERIOD} AS report_period, p.product_price, p.product_type
+  FROM f_orders f LEFT JOIN {_P} p ON f.product_id = p.product_id
+  WHERE f.customer_id IN (SELECT customer_id FROM d_customers)
+),
+g AS (
+  SELECT customer_id, min(report_period) AS first_period, max(report_period) AS last_period,
+         count(DISTINCT report_period) AS active_months, count(DISTINCT order_id) AS count_order,
+         CAST(sum(product_price) AS DOUBLE) AS spend
+  FROM lines GROUP BY 1
+),
+ov AS (
+  SELECT customer_id, CAST(avg(total) AS DOUBLE) AS avg_price_order FROM (
+    SELECT customer_id, order_id, sum(product_price) AS total FROM lines WHERE order_id IS NOT NULL GROUP BY 1, 2) AS o
+  WHERE total IS NOT NULL GROUP BY 1
+),
+tc AS (
+  SELECT customer_id, product_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, product_type) AS rn FROM (
+      SELECT customer_id, product_type, count(*) AS n FROM lines WHERE product_type IS NOT NULL GROUP BY 1, 2) AS a) AS b
+  WHERE rn = 1
+),
+tk AS (
+  SELECT customer_id, craftsman_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, craftsman_id) AS rn FROM (
+      SELECT customer_id, craftsman_id, count(*) AS n FROM lines WHERE craftsman_id IS NOT NULL GROUP BY 1, 2) AS a) AS b
+  WHERE rn = 1
+)
+SELECT g.customer_id, g.first_period, g.last_period, g.active_months, g.count_order, g.spend, ov.avg_price_order,
+       tc.product_type AS top_product_category, tk.craftsman_id AS top_craftsman_id
+FROM g LEFT JOIN ov ON ov.customer_id = g.customer_id
+LEFT JOIN tc ON tc.customer_id = g.customer_id LEFT JOIN tk ON tk.customer_id = g.customer_id
+"""
+
+CRAFTSMAN_COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT craftsman_id, date_trunc('month', order_created_date) AS month FROM f_orders
+  WHERE order_created_date IS NOT NULL
+),
+first AS (SELECT craftsman_id, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY 1),
+counts AS (
+  SELECT f.cohort, CAST(date_diff('month', f.cohort, a.month) AS INTEGER) AS months_since, count(*) AS craftsmen
+  FROM active a JOIN first f ON a.craftsman_id = f.craftsman_id GROUP BY 1, 2
+)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_period, c.months_since, c.craftsmen, s.cohort_size,
+       CAST(c.craftsmen AS DOUBLE) / s.cohort_size AS retention
+FROM counts c JOIN sizes s ON c.cohort = s.cohort
+"""
