@@ -17,16 +17,26 @@ from pyspark.sql import functions as F
 from atelier.functions import normalize_name
 
 
-def contact_tokens(records: DataFrame, id_col: str, name: str, birthday: str, email: str) -> DataFrame:
-    """Distinct ``(id, token)`` edges: the normalised email, and normalised name plus birthday."""
+def contact_keys(records: DataFrame, id_col: str, name: str, birthday: str, email: str) -> DataFrame:
+    """``(id, email_token, name_token, n)``: records grouped by id and normalised
+    contact details, with how many records share them.  Exact repeats and
+    spelling variants collapse map-side, so later steps read a compact table."""
     em = normalize_name(email)
     nm = normalize_name(name)
-    by_email = records.select(F.col(id_col).alias("id"), F.concat(F.lit("e:"), em).alias("token")).where(em.isNotNull())
-    by_name = records.where(nm.isNotNull() & F.col(birthday).isNotNull()).select(
-        F.col(id_col).alias("id"),
-        F.concat(F.lit("n:"), nm, F.lit("|"), F.col(birthday).cast("string")).alias("token"),
+    name_token = F.when(nm.isNotNull() & F.col(birthday).isNotNull(), F.concat(nm, F.lit("|"), F.col(birthday).cast("string")))
+    return (
+        records.where(F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("id"), em.alias("email_token"), name_token.alias("name_token"))
+        .groupBy("id", "email_token", "name_token")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return by_email.unionByName(by_name).where(F.col("id").isNotNull()).distinct()
+
+
+def contact_tokens(keys: DataFrame) -> DataFrame:
+    """Distinct ``(id, token)`` edges from :func:`contact_keys`: one per email and per name with birthday."""
+    by_email = keys.where(F.col("email_token").isNotNull()).select("id", F.concat(F.lit("e:"), "email_token").alias("token"))
+    by_name = keys.where(F.col("name_token").isNotNull()).select("id", F.concat(F.lit("n:"), "name_token").alias("token"))
+    return by_email.unionByName(by_name).distinct()
 
 
 def connected_components(ids: DataFrame, edges: DataFrame, max_steps: int = 100) -> DataFrame:
@@ -58,12 +68,14 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_steps: int = 100)
 
 
 def resolve_identities(records: DataFrame, id_col: str, name: str, birthday: str, email: str) -> DataFrame:
-    """One row per id: ``identity_id`` (least id of its group) and ``records`` (its row count)."""
-    rows = records.where(F.col(id_col).isNotNull())
-    counts = rows.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("records"))
-    groups = connected_components(counts.select("id"), contact_tokens(rows, id_col, name, birthday, email))
+    """One row per id: ``identity_id`` (least id of its group) and ``records`` (its row count).
+
+    The records are read once into :func:`contact_keys` (checkpointed);
+    record counts and link tokens both come from that compact table.
+    """
+    keys = contact_keys(records, id_col, name, birthday, email).checkpoint()
+    counts = keys.groupBy("id").agg(F.sum("n").alias("records"))
+    groups = connected_components(counts.select("id"), contact_tokens(keys))
     return counts.join(groups, "id").select(
         F.col("id").alias(id_col), F.col("component").alias("identity_id"), "records"
     )
-
-
