@@ -16,8 +16,9 @@ A second run with the same inputs and timestamp therefore changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from atelier import model
@@ -26,6 +27,8 @@ from atelier.operators import incremental
 from atelier.plans.mart import DEFAULT_AS_OF, craftsman_report
 from atelier.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LOAD_TS = "2025-01-01 00:00:00"
 DIMENSIONS = (model.CRAFTSMEN, model.CUSTOMERS, model.PRODUCTS)
 ERASE_ORDER = (
@@ -34,9 +37,18 @@ ERASE_ORDER = (
 )
 
 
-def load_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> None:
-    """Append the keys ``spec.table`` lacks (see :func:`incremental.new_key_rows`)."""
-    wh.append(spec.table, incremental.new_key_rows(source, wh.table(spec.table), spec, load_ts))
+def _append_counted(wh: Warehouse, table: str, rows: DataFrame) -> int:
+    """Append ``rows`` and return how many were written, observed during the write itself."""
+    seen = Observation(f"rows added to {table}")
+    wh.append(table, rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+    added = seen.get["rows"]
+    log.info("%s: %d rows added", table, added)
+    return added
+
+
+def load_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> int:
+    """Append the keys ``spec.table`` lacks (see :func:`incremental.new_key_rows`); returns the rows added."""
+    return _append_counted(wh, spec.table, incremental.new_key_rows(source, wh.table(spec.table), spec, load_ts))
 
 
 def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> None:
@@ -45,14 +57,14 @@ def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySp
     wh.append(spec.table, fresh.checkpoint())
 
 
-def load_facts(wh: Warehouse, source: DataFrame, load_ts=DEFAULT_LOAD_TS) -> None:
-    """Append every distinct line of orders the fact lacks.
+def load_facts(wh: Warehouse, source: DataFrame, load_ts=DEFAULT_LOAD_TS) -> int:
+    """Append every distinct line of orders the fact lacks; returns the lines added.
 
     Lines are sorted by creation date inside each task so every file's
     row groups cover narrow date ranges, which period refreshes then skip.
     """
     fresh = incremental.new_order_lines(source, wh.table(model.ORDERS.table), load_ts)
-    wh.append(model.ORDERS.table, fresh.sortWithinPartitions("order_created_date"))
+    return _append_counted(wh, model.ORDERS.table, fresh.sortWithinPartitions("order_created_date"))
 
 
 def record_run(wh: Warehouse, load_ts=DEFAULT_LOAD_TS) -> None:
@@ -78,11 +90,11 @@ def rebuild_mart(wh: Warehouse, as_of=DEFAULT_AS_OF) -> DataFrame:
     return wh.table(model.MART_TABLE)
 
 
-def load_sources(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS) -> None:
-    """The four loads: three dimensions, then the fact."""
-    for spec in DIMENSIONS:
-        load_dimension(wh, sources[spec.source], spec, load_ts)
-    load_facts(wh, sources[model.ORDERS.source], load_ts)
+def load_sources(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS) -> dict[str, int]:
+    """The four loads: three dimensions, then the fact; returns rows added per table."""
+    added = {spec.table: load_dimension(wh, sources[spec.source], spec, load_ts) for spec in DIMENSIONS}
+    added[model.ORDERS.table] = load_facts(wh, sources[model.ORDERS.source], load_ts)
+    return added
 
 
 def load_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS, as_of=DEFAULT_AS_OF) -> DataFrame:

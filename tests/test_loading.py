@@ -171,3 +171,13 @@ def test_fact_load_completes_a_half_written_order(spark):
     assert sorted(r.product_id for r in fresh.collect()) == [11, 12]
     earlier = source.where("product_id = 10").withColumn("load_dttm", F.lit(OLD))
     assert incremental.new_order_lines(source, earlier, TS).count() == 0
+
+
+def test_loads_report_rows_added(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    wh = jobs.restored_warehouse(spark, folder, "test-counts")
+    before = {t: wh.table(t).count() for t in jobs.WAREHOUSE_TABLES}
+    added = loading.load_sources(wh, jobs.site_sources(spark, folder))
+    for table, n in added.items():
+        assert wh.table(table).count() == before[table] + n
+    assert loading.load_sources(wh, jobs.site_sources(spark, folder)) == {t: 0 for t in added}
