@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier import model
@@ -38,10 +38,14 @@ ERASE_ORDER = (
 
 
 def _append_counted(wh: Warehouse, table: str, rows: DataFrame) -> int:
-    """Append ``rows`` and return how many were written, observed during the write itself."""
-    seen = Observation(f"rows added to {table}")
-    wh.append(table, rows.observe(seen, F.count(F.lit(1)).alias("rows")))
-    added = seen.get["rows"]
+    """Append ``rows`` and return how many were written.
+
+    The rows are checkpointed first, so the count and the write read the
+    same materialised delta and the appended data cannot change between them.
+    """
+    delta = rows.checkpoint()
+    added = delta.count()
+    wh.append(table, delta)
     log.info("%s: %d rows added", table, added)
     return added
 
