@@ -148,14 +148,17 @@ def affected_periods(wh: Warehouse, since) -> DataFrame:
     occurs is recomputed.
     """
     after = (F.col("load_dttm") > F.lit(since)) if since is not None else F.lit(True)
-    fact = wh.table(model.ORDERS.table)
-    periods = fact.where(after).select(report_period().alias("report_period"))
-    for spec in DIMENSIONS:
-        keys = wh.table(spec.table).where(after).select(spec.key).distinct()
-        periods = periods.unionByName(
-            fact.join(keys, spec.key, "left_semi").select(report_period().alias("report_period"))
-        )
-    return periods.distinct()
+    fact = wh.table(model.ORDERS.table).select(
+        report_period().alias("report_period"), "load_dttm", *[spec.key for spec in DIMENSIONS]
+    )
+    touched = after
+    for i, spec in enumerate(DIMENSIONS):
+        # Keys loaded after ``since`` are usually a small delta, which adaptive
+        # execution broadcasts, so the fact is read once for all three checks.
+        keys = wh.table(spec.table).where(after).select(spec.key, F.lit(True).alias(f"_hit{i}")).distinct()
+        fact = fact.join(keys, spec.key, "left")
+        touched = touched | F.coalesce(F.col(f"_hit{i}"), F.lit(False))
+    return fact.where(touched).select("report_period").distinct()
 
 
 def refresh_mart(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -181,3 +181,25 @@ def test_loads_report_rows_added(spark, data_dir):
     for table, n in added.items():
         assert wh.table(table).count() == before[table] + n
     assert loading.load_sources(wh, jobs.site_sources(spark, folder)) == {t: 0 for t in added}
+
+
+def test_refresh_recomputes_only_touched_months(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    wh = jobs.restored_warehouse(spark, folder, "test-refresh")
+    loading.rebuild_mart(wh)
+    fact = wh.table(model.ORDERS.table)
+    one = fact.where("order_id is not null").orderBy("order_id").limit(1).collect()[0]
+    new_id = fact.agg(F.max("order_id")).collect()[0][0] + 1
+    empty = {name: spark.createDataFrame([], model.SOURCE_SCHEMAS[name]) for name in jobs.SITE_TABLES}
+    # Made-up late order: a copy of an existing line under a new order id, in an old month.
+    late = [(new_id, one.product_id, one.craftsman_id, one.customer_id, one.order_created_date, None, "created",
+             None, None, None, None)]
+    empty[model.ORDERS.source] = spark.createDataFrame(late, model.SOURCE_SCHEMAS[model.ORDERS.source])
+    since = wh.table(model.LOAD_LOG_TABLE).agg(F.max("load_dttm")).collect()[0][0]
+    loading.load_sources(wh, empty, TS)
+    periods = {r[0] for r in loading.affected_periods(wh, since).collect()}
+    assert periods == {one.order_created_date.strftime("%Y-%m")}
+    refreshed = jobs.restored_warehouse(spark, folder, "test-refresh-2")
+    loading.rebuild_mart(refreshed)
+    out = loading.refresh_mart(refreshed, empty, TS)
+    assert rows_of(out) == rows_of(loading.report_from(refreshed))
