@@ -76,3 +76,15 @@ def test_command_line_lists_every_job():
     names = available_jobs()
     assert {"craftsman_report", "load_warehouse", "stage_sources", "resolve_customer_identities"} <= set(names)
     assert "restored_warehouse" not in names and "site_sources" not in names
+
+
+def test_command_line_writes_a_job_result(spark, data_dir):
+    from atelier.__main__ import main
+    from atelier.plans import jobs
+    from atelier.session import new_workspace
+
+    out = new_workspace(spark, "test-cli") + "/result"
+    main(["platform_monthly_revenue", f"{data_dir}/sf0.001", "--output", out])
+    written = spark.read.parquet(out)
+    expected = jobs.platform_monthly_revenue(spark, f"{data_dir}/sf0.001")
+    assert written.count() == expected.count() and written.columns == expected.columns
