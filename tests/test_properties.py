@@ -59,3 +59,22 @@ def test_row_choice_matches_brute_force(spark, rows):
         expected_latest[k] = (top[1], top[2], top[3])
     assert least == expected_least
     assert latest == expected_latest
+
+
+listing_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from(["b", "a", "B", "ä", ""])), st.one_of(st.none(), st.integers(-3, 3))),
+    min_size=0,
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=listing_rows)
+def test_numbered_listing_matches_a_sort(spark, rows):
+    from atelier.plans.reports import numbered_listing
+
+    df = spark.createDataFrame(rows, "t string, i bigint")
+    got = sorted((r.row_no, r.t, r.i) for r in numbered_listing(df, ["t", "i"], ["t", "i"]).collect())
+    expected = sorted(rows, key=lambda r: (_sort_key(r[0]), _sort_key(r[1])))
+    assert [(t, i) for _, t, i in got] == expected
+    assert [n for n, _, _ in got] == list(range(1, len(rows) + 1))
