@@ -78,3 +78,31 @@ def test_numbered_listing_matches_a_sort(spark, rows):
     expected = sorted(rows, key=lambda r: (_sort_key(r[0]), _sort_key(r[1])))
     assert [(t, i) for _, t, i in got] == expected
     assert [n for n, _, _ in got] == list(range(1, len(rows) + 1))
+
+
+order_line = st.tuples(
+    st.one_of(st.none(), st.integers(1, 4)),
+    st.integers(10, 12),
+    st.sampled_from(["created", "done", "Done", None]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(source=st.lists(order_line, max_size=12), target=st.lists(order_line, max_size=12))
+def test_changed_orders_match_set_comparison(spark, source, target):
+    from atelier.operators import incremental
+
+    day = d.date(2024, 1, 1)
+
+    def frame(rows):
+        full = [(o, p, 1, 1, day, None, s) for o, p, s in rows]
+        return spark.createDataFrame(full, model.ORDER)
+
+    got = {r.order_id for r in incremental.changed_orders(frame(source), frame(target)).collect()}
+    expected = set()
+    for oid in {o for o, _, _ in source if o is not None}:
+        lines_s = {(p, s) for o, p, s in source if o == oid}
+        lines_t = {(p, s) for o, p, s in target if o == oid}
+        if lines_s != lines_t:
+            expected.add(oid)
+    assert got == expected
