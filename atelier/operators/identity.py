@@ -1,11 +1,9 @@
 """Identity resolution: link ids that share a contact detail into connected groups.
 
 Records become ``(id, token)`` edges, one per normalised email and one per
-normalised name with birthday; ids sharing a token are linked.  Components
-are found by alternating min-label propagation over this bipartite graph
-(ids → tokens → ids) with pointer jumping (each id adopts its label's
-label), a few joins and aggregates per step, with a checkpoint after each
-step to cut lineage.  No pairs within a token are ever
+normalised name with birthday; ids sharing a token are linked.  Each
+id is tied to the least id of its tokens, and the resulting links are merged
+by :mod:`atelier.operators.components`.  No pairs within a token are ever
 emitted, so a token shared by millions of ids costs one aggregate row.
 """
 
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions import normalize_name
+from atelier.operators.components import connected_components
 
 
 def contact_keys(records: DataFrame, id_col: str, name: str, birthday: str, email: str) -> DataFrame:
@@ -39,32 +38,19 @@ def contact_tokens(keys: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name).distinct()
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, max_steps: int = 100) -> DataFrame:
+def linked_groups(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every id, the component being the least id linked to it.
 
-    ``ids`` holds column ``id``; ``edges`` holds ``(id, token)``.  Stops when
-    no label changes (at most the graph's diameter steps).
+    ``ids`` holds column ``id``; ``edges`` holds ``(id, token)``.  Ids that share
+    a token are tied to the least of them, then groups merge transitively.
     """
-    labels = ids.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    edges = edges.select("id", "token").checkpoint()
-    for _ in range(max_steps):
-        token_label = edges.join(labels, "id").groupBy("token").agg(F.min("label").alias("label"))
-        offered = edges.join(token_label, "token").select("id", "label")
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        # Pointer jumping: a label is an id of the same group, so adopting the
-        # label's own label shortens long chains geometrically.
-        spread = spread.checkpoint()
-        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("_next"))
-        updated = (
-            spread.join(hop, "label", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") < F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    least = edges.groupBy("token").agg(F.min("id").alias("least"))
+    groups = connected_components(edges.join(least, "token"), "id", "least")
+    return (
+        ids.select("id").distinct()
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
 
 
 def resolve_identities(records: DataFrame, id_col: str, name: str, birthday: str, email: str) -> DataFrame:
@@ -75,7 +61,7 @@ def resolve_identities(records: DataFrame, id_col: str, name: str, birthday: str
     """
     keys = contact_keys(records, id_col, name, birthday, email).checkpoint()
     counts = keys.groupBy("id").agg(F.sum("n").alias("records"))
-    groups = connected_components(counts.select("id"), contact_tokens(keys))
+    groups = linked_groups(counts.select("id"), contact_tokens(keys))
     return counts.join(groups, "id").select(
         F.col("id").alias(id_col), F.col("component").alias("identity_id"), "records"
     )

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from atelier.operators.components import connected_components, star_step
 from atelier.operators.identity import resolve_identities
 from atelier.plans import jobs
 from atelier.sources.snapshot import Snapshot
@@ -84,3 +86,23 @@ def test_long_chain_collapses_to_its_least_id(spark):
     df = spark.createDataFrame(rows, "id bigint, name string, born date, email string")
     got = {r.id: r.identity_id for r in resolve_identities(df, "id", "name", "born", "email").collect()}
     assert got == {i: 0 for i in range(60)}
+
+
+def test_chain_with_low_ids_at_both_ends_merges_in_few_steps(spark):
+    # A chain of 1,000 nodes, 0 at one end and 1 at the other: labels that move one link a step would need hundreds.
+    order = [0, *range(2, 1000), 1]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
+    current = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).checkpoint()
+    for step in range(20):
+        current = star_step(current).checkpoint()
+        if current.where("root != 0").isEmpty():
+            break
+    assert step < 19 and current.count() == 999
+    got = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    assert got == dict.fromkeys(range(1000), 0)
+
+
+def test_components_ignore_null_ends_self_links_and_repeats(spark):
+    links = spark.createDataFrame([(5, 4), (4, 5), (7, 7), (None, 4), (9, 8), (8, 5)], "a bigint, b bigint")
+    assert {r.node: r.component for r in connected_components(links, "a", "b").collect()} == {4: 4, 5: 4, 8: 4, 9: 4}
+    assert connected_components(links.limit(0), "a", "b").count() == 0
