@@ -34,6 +34,8 @@ from atelier.llm.samples import hashed_sample
 TRAINING_PAGES = 2000
 #: Share of article text in its surroundings under which a word is left out.
 OUTSIDE = 0.1
+#: Score of a word in article surroundings, against tags that cost up to 1.
+WORD = 5.0
 #: Least cost of a tag, and the cost of one that labelled pages don't show.
 TAG_COST, UNKNOWN_TAG = 0.01, 0.1
 
@@ -155,7 +157,7 @@ def main_text(html: str, weights: PageWeights) -> str:
         else:
             if (share := shares.get(around)) is None:
                 share = shares[around] = min(map(weights.share, around))
-            total += len(text.split()) * share * (share >= OUTSIDE)
+            total += WORD * len(text.split()) * share * (share >= OUTSIDE)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -177,7 +177,7 @@ def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "e
     members = cut.where("home").select(*columns, F.lit(True).alias("member"), own("members").alias("row"), every("visitors").alias("column"))
     visitors = cut.select(*columns, F.lit(False).alias("member"), every("members").alias("row"), own("visitors").alias("column"))
 
-    def compared(key, block: pd.DataFrame) -> pd.DataFrame:
+    def compared(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         held = block["member"].to_numpy()
         if held.all() or not held.any():
             return pd.DataFrame({"node": [], "root": [], "links": []}, dtype=np.int64)
