@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Words a task remembers before it starts afresh; bounds memory, not results.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 #: White space as Unicode defines it; other control characters are symbols.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -124,15 +124,18 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
 def encode(text: Column, definition: str) -> Column:
     """Array of token ids of each text."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def token_ids(texts: pa.Array) -> pa.Array:
         encoder = vocabulary(definition)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return _id_lists([encoder.encode(t.as_py() or "") for t in texts])
 
     return token_ids(text)
 
@@ -143,6 +146,19 @@ def decode(ids: Column, definition: str) -> Column:
     @F.arrow_udf(T.StringType())
     def texts(arrays: pa.Array) -> pa.Array:
         decoder = vocabulary(definition)
-        return pa.array([None if a.as_py() is None else decoder.decode(a.as_py()) for a in arrays], pa.string())
+        return pa.array([decoder.decode(a.as_py()) if a.is_valid else None for a in arrays], pa.string())
 
     return texts(ids)
+
+
+def round_trip(text: Column, definition: str) -> Column:
+    """Struct of each text's token ids as ``ids`` and what these decode to as ``decoded``, in one step."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        coder = vocabulary(definition)
+        ids = [coder.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array((coder.decode(i.tolist()) for i in ids), pa.string(), size=len(ids))
+        return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
+
+    return both(text)

@@ -55,18 +55,12 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as counts and hashes."""
-    return token_digests(read_table(spark, folder, "documents")).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
-
-
-def token_digests(documents: DataFrame) -> DataFrame:
-    """Documents with the number and hash of their token ids and the hash of the decoded text."""
-    definition = tokenizer_file("word_bpe_49k.json")
-    encoded = documents.select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
-    return encoded.select(
+    coded = bpe.round_trip(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("coded")
+    return read_table(spark, folder, "documents").select("doc_id", coded).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -27,7 +27,8 @@ def _path(name):
 def test_encoding_and_decoding_match_the_library(rows):
     library, definition = Tokenizer.from_file(_path("word_bpe_49k.json")), bpe.read_definition(_path("word_bpe_49k.json"))
     ids = rows.select("id", bpe.encode(F.col("text"), definition).alias("ids"))
-    for i, found, text in ids.select("id", "ids", bpe.decode(F.col("ids"), definition)).collect():
+    both = rows.select("id", bpe.round_trip(F.col("text"), definition).alias("r")).select("id", "r.*")
+    for i, found, text in ids.select("id", "ids", bpe.decode(F.col("ids"), definition)).union(both).collect():
         expected = library.encode(TEXTS[i] or "", add_special_tokens=False).ids
         assert found == expected, TEXTS[i]
         assert text == library.decode(expected, skip_special_tokens=False)
