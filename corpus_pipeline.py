@@ -46,9 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, their number, and the text they decode to as a hash."""
-    definition = jobs.tokenizer_file("word_bpe_49k.json")
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"), "ids")
+    coded = docs.select("doc_id", bpe.round_trip(F.col("text"), jobs.tokenizer_file("word_bpe_49k.json")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), F.sha2("coded.decoded", 256).alias("decoded_sha256"), "coded.ids")
 
 
 STAGES = [
