@@ -5,8 +5,8 @@ split so that Python only tokenises text:
 
 1. :func:`route_files` picks, per staging table, the files of its newest
    extract date (a regular expression on the file name, then a max per table).
-2. :func:`tokenize` runs Python's ``csv`` reader inside ``mapInPandas``, one
-   file per call, emitting ``(record_no, header, fields)``.  Files are spread
+2. :func:`tokenize` runs Python's ``csv`` reader inside ``mapInPandas`` and
+   sends on a few thousand records at a time as ``(record_no, header, fields)``.  Files are spread
    over tasks by a hash shuffle on the path; quoted commas, ``""`` escapes and
    line breaks inside quotes are handled by the reader.
 3. :func:`bind_and_type` binds fields to table columns by header name and casts
@@ -30,10 +30,14 @@ TOKEN_SCHEMA = "table_name string, source_path string, record_no bigint, header
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
+#: Records that a task sends on at a time.
+RECORDS_PER_FRAME = 5000
+
+
 def export_pattern(tables: list[str]) -> str:
-    """File names of complete exports: ``complete_<table>_2<7 more>…csv``."""
+    """File names of complete exports: they start ``complete_<table>_2`` and end ``.csv``."""
     names = "|".join(re.escape(t) for t in sorted(tables, key=len, reverse=True))
-    return rf"^complete_({names})_(2.{{7}}).*\.csv$"
+    return rf"(?s)^complete_({names})_2.*\.csv$"
 
 
 def matching_files(files: DataFrame, tables: list[str] = STAGING_TABLES) -> DataFrame:
@@ -43,10 +47,11 @@ def matching_files(files: DataFrame, tables: list[str] = STAGING_TABLES) -> Data
     return (
         files.select("path", "modified_at", name.alias("_name"))
         .where(F.col("_name").rlike(pattern))
+        .withColumn("table_name", F.regexp_extract("_name", pattern, 1))
         .select(
-            F.regexp_extract("_name", pattern, 1).alias("table_name"),
+            "table_name",
             "path",
-            F.regexp_extract("_name", pattern, 2).alias("extract_date"),
+            F.substring("_name", F.length("table_name") + len("complete__") + 1, F.lit(8)).alias("extract_date"),
             "modified_at",
         )
     )
@@ -78,31 +83,22 @@ def tokenize(files: DataFrame) -> DataFrame:
     def tokenize_batches(batches):
         import csv
         import io
+        from itertools import batched
 
         import pandas as pd
 
+        # The reader's default limit would end the run at a long text or an unclosed quote.
+        csv.field_size_limit(2**31 - 1)
         for pdf in batches:
             for table, path, content in zip(pdf["table_name"], pdf["path"], pdf["content"]):
-                header = None
-                records = []
-                for record in csv.reader(io.StringIO(content or "", newline=""), strict=False):
-                    if not record:
-                        continue
-                    if header is None:
-                        header = record
-                        continue
-                    records.append(record)
-                if records:
-                    n = len(records)
+                records = filter(None, csv.reader(io.StringIO(content or "", newline=""), strict=False))
+                header = next(records, None)
+                for frame in batched(enumerate(records, 1), RECORDS_PER_FRAME):
+                    numbers, fields = zip(*frame)
                     yield pd.DataFrame({
-                        "table_name": [table] * n,
-                        "source_path": [path] * n,
-                        "record_no": list(range(1, n + 1)),
-                        "header": [header] * n,
-                        "fields": records,
+                        "table_name": table, "source_path": path, "record_no": numbers, "header": [header] * len(frame), "fields": fields,
                     })
 
-    # One output frame per file keeps a task's memory to one file's records.
     spread = files.select("table_name", "path", "content").repartition("path")
     return spread.mapInPandas(tokenize_batches, TOKEN_SCHEMA)
 

@@ -153,3 +153,15 @@ def test_full_refresh_drops_previous_rows(spark, data_dir):
     parsed = csv_exports.parse_exports(Snapshot(spark, folder)["source_files"], ["craft_market_customers"])
     assert out.count() == csv_exports.accepted(parsed["craft_market_customers"], model.CUSTOMER).count()
     assert out.schema == model.CUSTOMER
+
+
+def test_short_dates_long_fields_and_unclosed_quotes(spark):
+    # Made-up exports: a name with only a year, a field of a megabyte, and a quote that is never closed.
+    header = "craftsman_id,craftsman_name,craftsman_address,craftsman_birthday,craftsman_email\n"
+    content = header + f"1,{'x' * 1_000_000},,,\n2,\"{'y' * 200_000}\n3,z,,,"
+    name = "in/complete_craft_market_craftsmans_2024.csv"
+    files = spark.createDataFrame([(name, d.datetime(2024, 1, 1), content)], "path string, modified_at timestamp, content string")
+    assert [tuple(r) for r in csv_exports.route_files(files).collect()] == [("craft_market_craftsmans", name, "2024.csv")]
+    records = csv_exports.parse_exports(files, ["craft_market_craftsmans"])["craft_market_craftsmans"].collect()
+    assert [(r.record_no, r.reason) for r in sorted(records, key=lambda r: r.record_no)] == [(1, None), (2, "field_count")]
+    assert len(records[0].craftsman_name) == 1_000_000
