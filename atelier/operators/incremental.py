@@ -26,7 +26,7 @@ def new_key_rows(source: DataFrame, target: DataFrame, spec: model.EntitySpec, l
     key collapse to one row, so a dimension keeps one row per key.
     """
     chosen = least_row_per_key(source.select(*spec.columns), spec.key)
-    fresh = chosen.join(target.select(spec.key).where(F.col(spec.key).isNotNull()), spec.key, "left_anti")
+    fresh = chosen.join(target.select(spec.key).where(F.col(spec.key).isNotNull()).distinct(), spec.key, "left_anti")
     return fresh.withColumn("load_dttm", timestamp_literal(load_ts))
 
 
@@ -35,7 +35,7 @@ def new_key_rows_compat(source: DataFrame, target: DataFrame, spec: model.Entity
     no target key.  Conflicting versions of a new key are all kept, and null
     keys always pass, so they are added again by every run."""
     distinct = source.select(*spec.columns).distinct()
-    fresh = distinct.join(target.select(spec.key), spec.key, "left_anti")
+    fresh = distinct.join(target.select(spec.key).distinct(), spec.key, "left_anti")
     return fresh.select(*spec.columns).withColumn("load_dttm", timestamp_literal(load_ts))
 
 
@@ -50,7 +50,7 @@ def new_order_lines(source: DataFrame, target: DataFrame, load_ts, spec: model.E
     ts = timestamp_literal(load_ts)
     cols = list(spec.columns)
     lines = source.select(*cols).where(F.col(spec.key).isNotNull())
-    earlier = target.where(~F.col("load_dttm").eqNullSafe(ts)).select(spec.key).where(F.col(spec.key).isNotNull())
+    earlier = target.where(~F.col("load_dttm").eqNullSafe(ts)).select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
     fresh = lines.join(earlier, spec.key, "left_anti").distinct()
     written = target.where(F.col("load_dttm") == ts).select(*cols)
     fresh = join_null_safe(fresh, written, cols, "left_anti")

@@ -43,7 +43,7 @@ def consolidated_sources(sites: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def load_warehouse_consolidated(wh: Warehouse, sites: dict[str, DataFrame], load_ts=loading.DEFAULT_LOAD_TS, as_of=loading.DEFAULT_AS_OF) -> DataFrame:
+def load_warehouse_consolidated(wh: Warehouse, sites: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
     """A warehouse run whose four loads read the merged entities of all three sites."""
     return loading.load_warehouse(wh, consolidated_sources(sites), load_ts, as_of)
 

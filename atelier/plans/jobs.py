@@ -19,6 +19,9 @@ from atelier.sources import csv_exports
 from atelier.sources.snapshot import Snapshot
 from atelier.sources.warehouse import DEFAULT_TABLES, Warehouse
 
+#: The moment the folders' extracts were taken: the load time of a run on them, and the day buyer ages refer to.
+SNAPSHOT_TIME, SNAPSHOT_DAY = "2025-01-01 00:00:00", "2025-01-01"
+
 WAREHOUSE_TABLES = [
     model.CRAFTSMEN.table, model.CUSTOMERS.table, model.PRODUCTS.table, model.ORDERS.table, model.LOAD_LOG_TABLE,
 ]
@@ -42,7 +45,7 @@ def site_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart from the warehouse tables and store it, partitioned by period."""
     snap = Snapshot(spark, folder)
-    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"])
+    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"], SNAPSHOT_DAY)
     wh = Warehouse.create(spark, new_workspace(spark, "mart"), {model.MART_TABLE: (model.MART_SCHEMA, "report_period")})
     wh.overwrite(model.MART_TABLE, report)
     return wh.table(model.MART_TABLE)
@@ -51,13 +54,13 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
 def craftsman_report_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The mart in its legacy form, for reconciling older reports (repeats and ties included)."""
     snap = Snapshot(spark, folder)
-    return mart.craftsman_report_compat(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"])
+    return mart.craftsman_report_compat(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"], SNAPSHOT_DAY)
 
 
 def craftsman_report_filled_months(spark: SparkSession, folder: str) -> DataFrame:
     """The mart with a zero row for every month a craftsman had no orders, between first and last."""
     snap = Snapshot(spark, folder)
-    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"])
+    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"], SNAPSHOT_DAY)
     return mart.fill_empty_months(report)
 
 
@@ -70,9 +73,9 @@ def _load_one(spark: SparkSession, folder: str, spec: model.EntitySpec) -> DataF
     wh = restored_warehouse(spark, folder, f"load-{spec.table}", [spec.table])
     source = Snapshot(spark, folder)[spec.source]
     if spec is model.ORDERS:
-        loading.load_facts(wh, source)
+        loading.load_facts(wh, source, SNAPSHOT_TIME)
     else:
-        loading.load_dimension(wh, source, spec)
+        loading.load_dimension(wh, source, spec, SNAPSHOT_TIME)
     return wh.table(spec.table)
 
 
@@ -99,21 +102,21 @@ def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy new-key load of the craftsman dimension; returns d_craftsmans after one run."""
     wh = restored_warehouse(spark, folder, "load-compat", [model.CRAFTSMEN.table])
-    loading.load_dimension_compat(wh, Snapshot(spark, folder)[model.CRAFTSMEN.source], model.CRAFTSMEN)
+    loading.load_dimension_compat(wh, Snapshot(spark, folder)[model.CRAFTSMEN.source], model.CRAFTSMEN, SNAPSHOT_TIME)
     return wh.table(model.CRAFTSMEN.table)
 
 
 def load_audit_append(spark: SparkSession, folder: str) -> DataFrame:
     """Record a run in the load log; returns the log after the run."""
     wh = restored_warehouse(spark, folder, "load-log", [model.LOAD_LOG_TABLE])
-    loading.record_run(wh)
+    loading.record_run(wh, SNAPSHOT_TIME)
     return wh.table(model.LOAD_LOG_TABLE)
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """A whole warehouse run; returns the rebuilt mart."""
     wh = restored_warehouse(spark, folder, "load-warehouse")
-    return loading.load_warehouse(wh, site_sources(spark, folder))
+    return loading.load_warehouse(wh, site_sources(spark, folder), SNAPSHOT_TIME, SNAPSHOT_DAY)
 
 
 def erase_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,13 +132,13 @@ def erase_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart, load the sites, recompute only the touched periods; returns the mart."""
     wh = restored_warehouse(spark, folder, "refresh")
-    loading.rebuild_mart(wh)
-    return loading.refresh_mart(wh, site_sources(spark, folder))
+    loading.rebuild_mart(wh, SNAPSHOT_DAY)
+    return loading.refresh_mart(wh, site_sources(spark, folder), SNAPSHOT_TIME, SNAPSHOT_DAY)
 
 
 def _upsert_dim(spark: SparkSession, folder: str, spec: model.EntitySpec) -> DataFrame:
     wh = restored_warehouse(spark, folder, f"upsert-{spec.table}", [spec.table])
-    return loading.upsert_dimension(wh, Snapshot(spark, folder)[spec.source], spec)
+    return loading.upsert_dimension(wh, Snapshot(spark, folder)[spec.source], spec, SNAPSHOT_TIME)
 
 
 def upsert_dim_craftsmen(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +159,7 @@ def upsert_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the lines of changed and new orders; returns f_orders after the run."""
     wh = restored_warehouse(spark, folder, "upsert-orders", [model.ORDERS.table])
-    return loading.upsert_facts(wh, Snapshot(spark, folder)[model.ORDERS.source])
+    return loading.upsert_facts(wh, Snapshot(spark, folder)[model.ORDERS.source], SNAPSHOT_TIME)
 
 
 # -- reports ------------------------------------------------------------------
@@ -386,7 +389,7 @@ def consolidate_orders(spark: SparkSession, folder: str) -> DataFrame:
 def load_warehouse_consolidated(spark: SparkSession, folder: str) -> DataFrame:
     """A warehouse run loading the merged entities of all three sites; returns the mart."""
     wh = restored_warehouse(spark, folder, "load-consolidated")
-    return consolidation.load_warehouse_consolidated(wh, _sites(spark, folder))
+    return consolidation.load_warehouse_consolidated(wh, _sites(spark, folder), SNAPSHOT_TIME, SNAPSHOT_DAY)
 
 
 # -- estimates and identities -------------------------------------------------------
@@ -435,7 +438,7 @@ def resolve_craftsman_identities(spark: SparkSession, folder: str) -> DataFrame:
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append every site craftsman row, stamped with the run time, to d_craftsmans."""
     wh = restored_warehouse(spark, folder, "sink-append", [model.CRAFTSMEN.table])
-    batch = Snapshot(spark, folder)[model.CRAFTSMEN.source].withColumn("load_dttm", timestamp_literal(loading.DEFAULT_LOAD_TS))
+    batch = Snapshot(spark, folder)[model.CRAFTSMEN.source].withColumn("load_dttm", timestamp_literal(SNAPSHOT_TIME))
     wh.append(model.CRAFTSMEN.table, batch)
     return wh.table(model.CRAFTSMEN.table)
 
@@ -446,7 +449,7 @@ def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     batch = (
         Snapshot(spark, folder)[model.PRODUCTS.source]
         .select(*model.PRODUCT_COLUMNS)
-        .withColumn("load_dttm", timestamp_literal(loading.DEFAULT_LOAD_TS))
+        .withColumn("load_dttm", timestamp_literal(SNAPSHOT_TIME))
     )
     wh.replace(model.PRODUCTS.table, batch)
     return wh.table(model.PRODUCTS.table)
@@ -464,11 +467,11 @@ def truncate_keep_schema(spark: SparkSession, folder: str) -> DataFrame:
 def predict_order_not_done(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each line of an open order ends not_done, learnt from finished orders."""
     snap = Snapshot(spark, folder)
-    return models.predict_order_not_done(snap["f_orders"], snap["d_products"], snap["d_customers"])
+    return models.predict_order_not_done(snap["f_orders"], snap["d_products"], snap["d_customers"], SNAPSHOT_DAY)
 
 
 def forecast_craftsman_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's payout per craftsman from the trend of their filled monthly mart history."""
     snap = Snapshot(spark, folder)
-    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"])
+    report = mart.craftsman_report(snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"], SNAPSHOT_DAY)
     return models.forecast_next_month(models.monthly_payouts(mart.fill_empty_months(report)))

@@ -1,6 +1,8 @@
 """Warehouse pipelines: load new keys, log the run, rebuild or refresh the mart, erase.
 
-A run has one load timestamp.  Each step is restart-safe on its own:
+A run has one load timestamp, which its caller names: a new time for a new run,
+the same time to finish a stopped one.  Buyer ages are as of today unless
+``as_of`` is given.  Each step is restart-safe on its own:
 
 * dimension loads add only keys the table lacks, so a rerun adds what a
   stopped run did not;
@@ -22,14 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier import model
-from atelier.functions import report_period
+from atelier.functions import report_period, timestamp_literal
 from atelier.operators import incremental
-from atelier.plans.mart import DEFAULT_AS_OF, craftsman_report
+from atelier.plans.mart import craftsman_report
 from atelier.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DEFAULT_LOAD_TS = "2025-01-01 00:00:00"
 DIMENSIONS = (model.CRAFTSMEN, model.CUSTOMERS, model.PRODUCTS)
 ERASE_ORDER = (
     model.MART_TABLE, model.ORDERS.table, model.CRAFTSMEN.table,
@@ -37,47 +38,48 @@ ERASE_ORDER = (
 )
 
 
-def _append_counted(wh: Warehouse, table: str, rows: DataFrame) -> int:
-    """Append ``rows`` and return how many were written.
+def _append_counted(wh: Warehouse, table: str, rows: DataFrame, load_ts) -> int:
+    """Append ``rows``, which are stamped with ``load_ts``, and return how many were written.
 
-    The rows are checkpointed first, so the count and the write read the
-    same materialised delta and the appended data cannot change between them.
+    The count compares the run's stored rows before and after, which reads one
+    column of the files that hold its load time.
     """
-    delta = rows.checkpoint()
-    added = delta.count()
-    wh.append(table, delta)
+    stamped = lambda: wh.table(table).where(F.col("load_dttm") == timestamp_literal(load_ts)).count()
+    before = stamped()
+    wh.append(table, rows)
+    added = stamped() - before
     log.info("%s: %d rows added", table, added)
     return added
 
 
-def load_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> int:
+def load_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts) -> int:
     """Append the keys ``spec.table`` lacks (see :func:`incremental.new_key_rows`); returns the rows added."""
-    return _append_counted(wh, spec.table, incremental.new_key_rows(source, wh.table(spec.table), spec, load_ts))
+    return _append_counted(wh, spec.table, incremental.new_key_rows(source, wh.table(spec.table), spec, load_ts), load_ts)
 
 
-def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> None:
+def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts) -> None:
     """Append with the legacy rule (see :func:`incremental.new_key_rows_compat`)."""
     fresh = incremental.new_key_rows_compat(source, wh.table(spec.table), spec, load_ts)
     wh.append(spec.table, fresh.checkpoint())
 
 
-def load_facts(wh: Warehouse, source: DataFrame, load_ts=DEFAULT_LOAD_TS) -> int:
+def load_facts(wh: Warehouse, source: DataFrame, load_ts) -> int:
     """Append every distinct line of orders the fact lacks; returns the lines added.
 
     Lines are sorted by creation date inside each task so every file's
     row groups cover narrow date ranges, which period refreshes then skip.
     """
     fresh = incremental.new_order_lines(source, wh.table(model.ORDERS.table), load_ts)
-    return _append_counted(wh, model.ORDERS.table, fresh.sortWithinPartitions("order_created_date"))
+    return _append_counted(wh, model.ORDERS.table, fresh.sortWithinPartitions("order_created_date"), load_ts)
 
 
-def record_run(wh: Warehouse, load_ts=DEFAULT_LOAD_TS) -> None:
+def record_run(wh: Warehouse, load_ts) -> None:
     """Add the run to the load log once (next id, the run's timestamp)."""
     entry = incremental.load_log_entry(wh.table(model.LOAD_LOG_TABLE), load_ts).checkpoint()
     wh.append(model.LOAD_LOG_TABLE, entry)
 
 
-def report_from(wh: Warehouse, as_of=DEFAULT_AS_OF, orders: DataFrame | None = None) -> DataFrame:
+def report_from(wh: Warehouse, as_of=None, orders: DataFrame | None = None) -> DataFrame:
     """The mart computed from the warehouse tables (optionally from a subset of fact rows)."""
     return craftsman_report(
         orders if orders is not None else wh.table(model.ORDERS.table),
@@ -88,20 +90,20 @@ def report_from(wh: Warehouse, as_of=DEFAULT_AS_OF, orders: DataFrame | None = N
     )
 
 
-def rebuild_mart(wh: Warehouse, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rebuild_mart(wh: Warehouse, as_of=None) -> DataFrame:
     """Rewrite the whole mart table from the warehouse; returns the stored mart."""
     wh.overwrite(model.MART_TABLE, report_from(wh, as_of))
     return wh.table(model.MART_TABLE)
 
 
-def load_sources(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS) -> dict[str, int]:
+def load_sources(wh: Warehouse, sources: dict[str, DataFrame], load_ts) -> dict[str, int]:
     """The four loads: three dimensions, then the fact; returns rows added per table."""
     added = {spec.table: load_dimension(wh, sources[spec.source], spec, load_ts) for spec in DIMENSIONS}
     added[model.ORDERS.table] = load_facts(wh, sources[model.ORDERS.source], load_ts)
     return added
 
 
-def load_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS, as_of=DEFAULT_AS_OF) -> DataFrame:
+def load_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
     """One warehouse run: the four loads, the log entry, a full mart rebuild.
 
     ``sources`` maps site table names to DataFrames.  Restarting a stopped run
@@ -161,7 +163,7 @@ def affected_periods(wh: Warehouse, since) -> DataFrame:
     return fact.where(touched).select("report_period").distinct()
 
 
-def refresh_mart(wh: Warehouse, sources: dict[str, DataFrame], load_ts=DEFAULT_LOAD_TS, as_of=DEFAULT_AS_OF) -> DataFrame:
+def refresh_mart(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
     """Load new rows, then recompute only the mart periods they touch.
 
     Periods are replaced with a dynamic partition overwrite; a period left
@@ -195,13 +197,13 @@ def created_in_periods(periods: list[str | None], column: str = "order_created_d
     return cond
 
 
-def upsert_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+def upsert_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
     """Apply new and changed rows, keeping one current row per key; one-step replace."""
     wh.replace(spec.table, incremental.upsert_dimension(source, wh.table(spec.table), spec, load_ts))
     return wh.table(spec.table)
 
 
-def upsert_facts(wh: Warehouse, source: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+def upsert_facts(wh: Warehouse, source: DataFrame, load_ts) -> DataFrame:
     """Replace every line of changed or new orders; one-step replace of the fact."""
     wh.replace(model.ORDERS.table, incremental.upsert_orders(source, wh.table(model.ORDERS.table), load_ts))
     return wh.table(model.ORDERS.table)

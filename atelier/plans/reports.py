@@ -196,7 +196,7 @@ def late_orders_affected_periods(source: DataFrame, orders: DataFrame) -> DataFr
     latest = orders.agg(F.max("order_created_date")).collect()[0][0]
     fresh = (
         source.where(F.col("order_id").isNotNull())
-        .join(orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id", "left_anti")
+        .join(orders.select("order_id").where(F.col("order_id").isNotNull()).distinct(), "order_id", "left_anti")
     )
     late = fresh.where(F.col("order_created_date") < F.lit(latest)) if latest is not None else fresh.limit(0)
     return _with_period(late).groupBy("report_period").agg(

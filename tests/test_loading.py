@@ -1,6 +1,7 @@
 """Incremental loads, upserts, the load log, reruns and restarts."""
 
 import datetime as d
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,7 +132,7 @@ def test_restarted_run_equals_one_run(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     sources = jobs.site_sources(spark, folder)
     whole = jobs.restored_warehouse(spark, folder, "test-whole")
-    expected_mart = rows_of(loading.load_warehouse(whole, sources))
+    expected_mart = rows_of(loading.load_warehouse(whole, sources, TS))
     wh = jobs.restored_warehouse(spark, folder, "test-restart")
     for spec in loading.DIMENSIONS[:2]:
         loading.load_dimension(wh, sources[spec.source], spec, TS)
@@ -139,10 +140,10 @@ def test_restarted_run_equals_one_run(spark, data_dir):
     # Made-up stop: only the files of the first two of four tasks were committed,
     # and lines are spread over tasks at random, so some orders are half written.
     wh.append(model.ORDERS.table, lines.repartition(4).where(F.spark_partition_id() < 2).checkpoint())
-    assert rows_of(loading.load_warehouse(wh, sources)) == expected_mart
+    assert rows_of(loading.load_warehouse(wh, sources, TS)) == expected_mart
     for table in jobs.WAREHOUSE_TABLES:
         assert rows_of(wh.table(table)) == rows_of(whole.table(table)), table
-    rerun = rows_of(loading.load_warehouse(wh, sources))
+    rerun = rows_of(loading.load_warehouse(wh, sources, TS))
     assert rerun == expected_mart
     assert wh.table(model.LOAD_LOG_TABLE).count() == whole.table(model.LOAD_LOG_TABLE).count()
 
@@ -177,10 +178,10 @@ def test_loads_report_rows_added(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     wh = jobs.restored_warehouse(spark, folder, "test-counts")
     before = {t: wh.table(t).count() for t in jobs.WAREHOUSE_TABLES}
-    added = loading.load_sources(wh, jobs.site_sources(spark, folder))
+    added = loading.load_sources(wh, jobs.site_sources(spark, folder), TS)
     for table, n in added.items():
         assert wh.table(table).count() == before[table] + n
-    assert loading.load_sources(wh, jobs.site_sources(spark, folder)) == {t: 0 for t in added}
+    assert loading.load_sources(wh, jobs.site_sources(spark, folder), TS) == {t: 0 for t in added}
 
 
 def test_refresh_recomputes_only_touched_months(spark, data_dir):
@@ -203,3 +204,23 @@ def test_refresh_recomputes_only_touched_months(spark, data_dir):
     loading.rebuild_mart(refreshed)
     out = loading.refresh_mart(refreshed, empty, TS)
     assert rows_of(out) == rows_of(loading.report_from(refreshed))
+
+
+def test_three_daily_runs_with_changing_inputs(spark, data_dir):
+    """Each run has its own time: no money doubles, every run is logged once, and every new month reaches the mart."""
+    wh = Warehouse.create(spark, new_workspace(spark, "days"))
+    day = d.date.fromisoformat
+    # Made-up marketplace: one craftsman, one product of 100, and orders that arrive and finish over three days.
+    sources = {
+        "craft_market_craftsmans": [(1, "Ann", "Road 1", day("1980-01-01"), "ann@x.test")],
+        "craft_market_customers": [(5, "Bo", "Road 2", day("1990-01-01"), "bo@x.test")],
+        "craft_market_masters_products": [(1, "Ann", "Road 1", day("1980-01-01"), "ann@x.test", 7, "Mug", "Blue", "cups", decimal.Decimal(100))],
+    }
+    order = lambda number, created, status: (number, 7, 1, 5, day(created), None, status, "Bo", "Road 2", day("1990-01-01"), "bo@x.test")
+    days = [[order(1, "2024-01-05", "created")], [order(1, "2024-01-05", "done")], [order(1, "2024-01-05", "done"), order(2, "2024-03-05", "created")]]
+    for number, orders in enumerate(days, 1):
+        tables = {n: spark.createDataFrame(rows, model.SOURCE_SCHEMAS[n]) for n, rows in (sources | {"craft_market_orders_customers": orders}).items()}
+        run = loading.load_warehouse if number < 3 else loading.refresh_mart
+        mart = {r.report_period: r.craftsman_money for r in run(wh, tables, f"2024-04-0{number} 00:00:00").collect()}
+        assert wh.table(model.LOAD_LOG_TABLE).count() == number
+        assert mart == ({"2024-01": 90.0} if number < 3 else {"2024-01": 90.0, "2024-03": 90.0})

@@ -25,10 +25,10 @@ def test_loading_two_halves_equals_loading_the_whole(spark, data_dir):
     source = sources[model.CRAFTSMEN.source]
     middle = source.agg(F.percentile_approx("craftsman_id", 0.5)).collect()[0][0]
     whole = jobs.restored_warehouse(spark, folder, "test-whole-dim", [model.CRAFTSMEN.table])
-    loading.load_dimension(whole, source, model.CRAFTSMEN)
+    loading.load_dimension(whole, source, model.CRAFTSMEN, jobs.SNAPSHOT_TIME)
     halves = jobs.restored_warehouse(spark, folder, "test-halves-dim", [model.CRAFTSMEN.table])
-    loading.load_dimension(halves, source.where(F.col("craftsman_id") <= middle), model.CRAFTSMEN)
-    loading.load_dimension(halves, source.where(F.col("craftsman_id") > middle), model.CRAFTSMEN)
+    loading.load_dimension(halves, source.where(F.col("craftsman_id") <= middle), model.CRAFTSMEN, jobs.SNAPSHOT_TIME)
+    loading.load_dimension(halves, source.where(F.col("craftsman_id") > middle), model.CRAFTSMEN, jobs.SNAPSHOT_TIME)
     assert rows_of(halves.table(model.CRAFTSMEN.table)) == rows_of(whole.table(model.CRAFTSMEN.table))
 
 
