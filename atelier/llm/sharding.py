@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Text bytes that a bucket should hold.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def row_size(text: Column) -> Column:
@@ -39,15 +39,18 @@ def write_shuffled(rows: DataFrame, path: str, key: str, text: str, shards: int,
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int")
     counts = rows.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
     starts = counts.select("_bucket", (F.sum("_rows").over(Window.orderBy("_bucket")) - F.col("_rows")).alias("_start"))
-    # One bucket per partition: the shuffle is seeded by partition, so a task that runs again repeats its order.
-    scattered = rows.select(bucket.alias("_bucket"), F.struct(F.col(key).alias("_key"), F.struct("*").alias("_row")).alias("_item")).repartitionById(
-        buckets, F.col("_bucket")
+    # Sorted, each task shuffles the same rows in the same order when it has to run again.
+    scattered = (
+        rows.select(bucket.alias("_bucket"), F.col(key).alias("_key"), F.struct("*").alias("_row"))
+        .repartition(buckets, "_bucket")
+        .sortWithinPartitions("_bucket", "_key")
     )
-    shuffled = scattered.groupBy("_bucket").agg(F.shuffle(F.sort_array(F.collect_list("_item")), F.lit(seed)).alias("_items"))
+    shuffled = scattered.groupBy("_bucket").agg(F.shuffle(F.collect_list("_row"), F.lit(seed)).alias("_rows"))
     placed = (
-        shuffled.join(starts, "_bucket")
-        .select("_start", F.posexplode("_items").alias("_at", "_item"))
-        .select("_item._row.*", (F.col("_start") + F.col("_at")).alias("_place"))
+        # One row per bucket, so a terabyte of text makes about a megabyte.
+        shuffled.join(F.broadcast(starts), "_bucket")
+        .select("_start", F.posexplode("_rows").alias("_at", "_row"))
+        .select("_row.*", (F.col("_start") + F.col("_at")).alias("_place"))
     )
     shard = F.expr(f"cast(_place * {shards} div {max(1, total)} as int)")
     first = F.expr(f"(cast(shard as bigint) * {total} + {shards - 1}) div {shards}")
