@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm import bpe, chat, decontamination, html_text, language, quality, sharding, simhash, token_counts, vectors
+from atelier.llm.batches import small_batches
 from atelier.session import new_workspace
 from atelier.sources.snapshot import read_table
 
@@ -24,6 +25,12 @@ QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 
 
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, whose texts tasks will hand to Python in small batches."""
+    small_batches(spark)
+    return read_table(spark, folder, name)
+
+
 def tokenizer_file(name: str) -> str:
     """The content of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
@@ -56,7 +63,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as counts and hashes."""
     coded = bpe.round_trip(F.col("text"), tokenizer_file("word_bpe_49k.json")).alias("coded")
-    return read_table(spark, folder, "documents").select("doc_id", coded).select(
+    return table(spark, folder, "documents").select("doc_id", coded).select(
         "doc_id",
         F.size("coded.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -67,7 +74,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents in random order to 40 shards of equal row counts and list where each went."""
     path = f"{new_workspace(spark, 'shards')}/documents"
-    sharding.write_shuffled(read_table(spark, folder, "documents").select("doc_id", "text"), path, "doc_id", "text", SHARDS)
+    sharding.write_shuffled(table(spark, folder, "documents").select("doc_id", "text"), path, "doc_id", "text", SHARDS)
     return spark.read.parquet(path).select(
         "doc_id",
         sharding.row_size(F.col("text")).alias("size"),
@@ -81,14 +88,14 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors with a cosine of at least 0.9; the least id of a group is kept."""
-    found = vectors.near_vectors(read_table(spark, folder, "embeddings"))
+    found = vectors.near_vectors(table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     count = token_counts.token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
-    counted = read_table(spark, folder, "documents").select(
+    counted = table(spark, folder, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), count.alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
@@ -96,15 +103,15 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
-    pages = read_table(spark, folder, "pages")
+    pages = table(spark, folder, "pages")
     text = html_text.extract_text(F.col("html"), html_text.learn_weights(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that occur in benchmark items, and which items these are."""
-    documents = read_table(spark, folder, "documents")
-    found = documents.select("doc_id", decontamination.benchmark_overlap(documents, read_table(spark, folder, "benchmark")).alias("found"))
+    documents = table(spark, folder, "documents")
+    found = documents.select("doc_id", decontamination.benchmark_overlap(documents, table(spark, folder, "benchmark")).alias("found"))
     names = F.array_sort(F.col("found.items").cast("array<string>"))
     return found.select(
         "doc_id",
@@ -118,7 +125,7 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the least id of its near-duplicate group."""
-    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -130,8 +137,8 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> quality.AttentionM
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
-    documents = read_table(spark, folder, "documents")
-    model = quality_model(documents, read_table(spark, folder, "labels"))
+    documents = table(spark, folder, "documents")
+    model = quality_model(documents, table(spark, folder, "labels"))
     scored = documents.select(
         "doc_id", (_fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT).alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
     )
@@ -145,7 +152,7 @@ def language_model(documents: DataFrame) -> language.LanguageModel:
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document by its nearest centroid."""
-    documents = read_table(spark, folder, "documents")
+    documents = table(spark, folder, "documents")
     found = language.identify(F.col("text"), language_model(documents)).alias("found")
     return documents.select("doc_id", (_fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.rejected").alias("rejected")
