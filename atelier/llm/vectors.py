@@ -99,10 +99,15 @@ def unit_rows(column: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def packed_rows(column: pd.Series) -> np.ndarray:
+    """Unit vectors from their bytes, which pass between tasks much faster than lists of numbers."""
+    return np.frombuffer(b"".join(column)).reshape(len(column), -1)
+
+
 def linked_in_list(quantiser: ProductQuantiser, number: int, members: pd.DataFrame, visitors: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Link counts and connecting links between one block of a list's members and one block of visitors."""
     radius, centroid = np.sqrt(2 - 2 * threshold), quantiser.centroids[number]
-    own, other = unit_rows(members["vector"]), unit_rows(visitors["vector"])
+    own, other = packed_rows(members["unit"]), packed_rows(visitors["unit"])
     ids, copies = members["point"].to_numpy(), members["copies"].to_numpy()
     codes, errors = quantiser.codes(own, centroid)
     gained, found = np.zeros(len(members), np.int64), []
@@ -161,19 +166,22 @@ def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "e
 
     def probed(batches):
         for batch in batches:
-            at, number, home = quantiser.probes(unit_rows(batch["vector"]), radius)
+            units = unit_rows(batch["vector"])
+            at, number, home = quantiser.probes(units, radius)
             wanted = number <= home[at]  # the pair would meet in both lists; the lower one is enough
             at, number = at[wanted], number[wanted]
-            yield batch.iloc[at].assign(list=number, home=number == home[at])
+            packed = np.array([u.tobytes() for u in units], object)
+            point, copies = batch["point"].to_numpy(), batch["copies"].to_numpy()
+            yield pd.DataFrame({"unit": packed[at], "point": point[at], "copies": copies[at], "list": number, "home": number == home[at]})
 
-    kind = "vector array<double>, point bigint, copies bigint, list bigint, home boolean"
+    kind = "unit binary, point bigint, copies bigint, list bigint, home boolean"
     spread = points.mapInPandas(probed, kind).checkpoint()
     sizes = spread.groupBy("list").agg(F.count_if("home").alias("members"), F.count(F.lit(1)).alias("visitors"))
     blocks = sizes.select("list", *[F.ceil(F.col(c) / BLOCK).cast("int").alias(c) for c in ("members", "visitors")]).where("members > 0")
     cut = spread.join(blocks, "list")
     own = lambda side: F.pmod(F.xxhash64("point"), F.col(side)).cast("int")
     every = lambda side: F.explode(F.sequence(F.lit(0), F.col(side) - 1))
-    columns = ["list", "vector", "point", "copies", "home"]
+    columns = ["list", "unit", "point", "copies", "home"]
     members = cut.where("home").select(*columns, F.lit(True).alias("member"), own("members").alias("row"), every("visitors").alias("column"))
     visitors = cut.select(*columns, F.lit(False).alias("member"), every("members").alias("row"), own("visitors").alias("column"))
 
