@@ -92,6 +92,22 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     assert {i: r.component_id for i, r in found.items()} == groups(range(len(rows)), close)
 
 
+def test_links_that_just_meet_the_threshold_are_found(spark):
+    # Cosines from 0.9 to 0.92 in 64 dimensions, over enough vectors for many lists.
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(3000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9, 0.92, (len(base), 1))
+    unit = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside])
+    frame = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id bigint, embedding array<double>")
+    found = vectors.near_vectors(frame).agg(F.sum("n_links")).first()[0]
+    links = int((unit @ unit.T >= 0.9).sum()) - len(unit)
+    assert 0.99 * links <= found <= links
+
+
 def test_tables_without_usable_vectors(spark):
     frame = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id bigint, embedding array<double>")
     assert {tuple(r) for r in vectors.near_vectors(frame).collect()} == {(1, 0, 1), (2, 0, 2)}
