@@ -33,7 +33,7 @@ from atelier.llm.bpe import SPACE, byte_symbols
 #: Characters per chunk of a long text.
 CHUNK = 1 << 16
 #: Words and states a task keeps before it starts afresh; bounds memory, not results.
-REMEMBERED_WORDS, REMEMBERED_STATES = 200_000, 50_000
+REMEMBERED_WORDS, REMEMBERED_STATES = 200_000, 250_000
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+".replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
 RESET = regex.compile(f" (?=[^{SPACE}])")
