@@ -3,16 +3,12 @@
 Vectors are scaled to length one, where a cosine of at least ``threshold`` means
 a distance of at most ``radius``.  A coarse quantiser deals them into inverted
 lists.  What the list's centroid leaves over is cut into subspaces, each coded by
-its nearest codeword.  A vector probes every list that a link of its own can lead
-to, and sums distances from a lookup table per subspace there.  Members whose
-table distance is too great for a link, given their coding error, are left out.
-The rest are compared by exact cosine in double precision.
-
-Both limits take a link to point in no special direction: along any one line it
-reaches at most ``DEVIATIONS`` standard deviations of a random direction, which
-in many dimensions is far less than its length.  In nine dimensions or fewer that
-is the whole length, and no link can be missed; in more, about one in a thousand
-of the links that just meet the threshold can, and fewer of the closer ones.
+its nearest codeword.  A vector probes every list whose border lies within the
+radius, which is enough to meet all its links.  There it sums distances from a
+lookup table per subspace; a member whose table distance exceeds the radius by
+more than its own coding error cannot link.  The rest are compared by exact
+cosine in double precision.  Both limits hold for links in any direction, so no
+link is missed.
 
 Equal vectors are one point with a count, so copies cost nothing.  Large lists
 are cut into blocks of members and visitors that meet in tasks of bounded size.
@@ -42,8 +38,6 @@ TRAINING_VECTORS = 20_000
 SUBSPACES, CODEWORDS = 8, 32
 #: Most inverted lists; every task holds the distances between all their centroids.
 LISTS = 2048
-#: How far a link reaches along any one line, in standard deviations of a random direction.
-DEVIATIONS = 3
 #: Members and visitors of a list that meet in one task.
 BLOCK = 8192
 
@@ -99,19 +93,14 @@ class ProductQuantiser:
         return np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centroids @ self.centroids.T, 0))
 
     def probes(self, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(vector, list)`` for every list that links of length ``radius`` lead to, and each vector's own list."""
+        """``(vector, list)`` for every list that a ball of ``radius`` reaches, and each vector's own list."""
         away = (self.centroids**2).sum(axis=1) - 2 * vectors @ self.centroids.T
         home = np.argmin(away, axis=1)
         # Beyond the plane halfway between two centroids, every point is nearer to the other one.
-        reached = away - away[np.arange(len(vectors)), home][:, None] <= 2 * radius * along_a_line(vectors.shape[1]) * self.apart[home] + 1e-9
+        reached = away - away[np.arange(len(vectors)), home][:, None] <= 2 * radius * self.apart[home] + 1e-9
         return *np.nonzero(reached), home
 
 
-def along_a_line(dimensions: int) -> float:
-    """Share of a link's length that it covers at most along any one line."""
-    return min(1.0, DEVIATIONS / np.sqrt(dimensions))
-
-
 def unit_rows(column: pd.Series) -> np.ndarray:
     rows = np.stack(column.to_numpy()).astype(np.float64)
     # The largest component comes out first, so that very small or large vectors keep their length.
@@ -130,8 +119,8 @@ def linked_in_list(quantiser: ProductQuantiser, number: int, members: pd.DataFra
     own, other = packed_rows(members["unit"]), packed_rows(visitors["unit"])
     ids, copies = members["point"].to_numpy(), members["copies"].to_numpy()
     codes, errors = quantiser.codes(own, centroid)
-    # The error and the link are two sides of a triangle with a limited angle; its third side is the table distance.
-    limit = np.sqrt(radius**2 + errors**2 + 2 * along_a_line(own.shape[1]) * radius * errors) + 1e-3
+    # The error and the link are two sides of a triangle; its third side is the table distance.
+    limit = radius + errors + 1e-3
     gained, found = np.zeros(len(members), np.int64), []
     counts = np.zeros(len(visitors), np.int64)
     step = max(64, (1 << 17) // len(members))

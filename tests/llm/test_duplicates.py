@@ -104,8 +104,18 @@ def test_links_that_just_meet_the_threshold_are_found(spark):
     unit = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside])
     frame = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id bigint, embedding array<double>")
     found = vectors.near_vectors(frame).agg(F.sum("n_links")).first()[0]
-    links = int((unit @ unit.T >= 0.9).sum()) - len(unit)
-    assert 0.99 * links <= found <= links
+    assert found == int((unit @ unit.T >= 0.9).sum()) - len(unit)
+
+
+def test_links_along_a_drift_are_found(spark):
+    # Each vector is a small step from the last, all in one plane of 64 dimensions, so links run straight across the borders of lists.
+    rng = np.random.default_rng(6)
+    plane = np.linalg.qr(rng.normal(size=(64, 2)))[0]
+    angles = np.sort(rng.uniform(0, 2 * np.pi, 2000))
+    unit = np.column_stack([np.cos(angles), np.sin(angles)]) @ plane.T
+    frame = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(frame).collect()}
+    assert found == {i: (int(n) - 1, 0) for i, n in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
 
 
 def test_tables_without_usable_vectors(spark):
