@@ -11,7 +11,10 @@ Labelled pages are those that mark their own ``<article>`` or ``<main>``; the
 learned weights then hold for pages without such marks.  Surroundings are the
 sectioning elements and the class and id names that are open around a word.
 Names that say what they are (a menu, a footer, reader comments) count as
-outside the article unless labelled pages show otherwise.
+outside the article unless labelled pages show otherwise.  What holds the article
+itself is never outside it, whatever its name: a body of class ``has-sidebar``, or
+a form around the whole page.  On a page without marks, that is what holds nearly
+all of its words.
 
 Character references are decoded, white space becomes single spaces, and blocks
 follow each other in page order.  A null page, or one without article text,
@@ -21,8 +24,10 @@ gives the empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +39,8 @@ from atelier.llm.samples import hashed_sample
 TRAINING_PAGES = 2000
 #: Share of article text in its surroundings under which a word is left out.
 OUTSIDE = 0.1
+#: Share of a page's words in what holds its article, if the page doesn't mark it.
+HOLDS = 0.8
 #: Score of a word in article surroundings, against tags that cost up to 1.
 WORD = 5.0
 #: Least cost of a tag, and the cost of one that labelled pages don't show.
@@ -51,6 +58,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 ARTICLE = {"article", "main"}
 SECTIONS = ARTICLE | {"nav", "header", "footer", "aside", "form", "section", "menu", "dialog", "button"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+#: Elements that hold no article; a form can hold the whole page.
+NEVER_AROUND = BOILERPLATE - {"form"}
 #: Elements that run on within a line; every other tag parts two blocks.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -75,6 +84,11 @@ class PageWeights:
             return known
         return 0.0 if name in BOILERPLATE or name[0] == "." and OUTSIDE_NAME.search(name[1:]) else 1.0
 
+    def least_share(self, around: tuple[str, ...], holding: tuple[str, ...]) -> float:
+        """Least share among the open names, without those that hold the article, which say nothing about its words."""
+        held = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(around, holding)))
+        return min((self.share(name) for i, name in enumerate(around) if i >= held or name in NEVER_AROUND), default=1.0)
+
 
 def surroundings(name: str, rest: str) -> list[str]:
     """Names that an opening tag gives to what it holds: a sectioning element's own, and each class, id or role."""
@@ -116,12 +130,34 @@ def events(html: str):
         yield "", html[at:], around
 
 
+def names_around_article(page: list[tuple[str, str, tuple[str, ...]]]) -> tuple[str, ...]:
+    """Names open where the article begins, with its own: the longest one marked, or else what holds nearly all words."""
+    marks: list[tuple[int, tuple[str, ...]]] = []
+    words: Counter[tuple[str, ...]] = Counter()
+    for i, (tag, text, around) in enumerate(page):
+        marked = not ARTICLE.isdisjoint(around)
+        if tag in ARTICLE and not marked:
+            marks.append((0, page[i + 1][2] if i + 1 < len(page) else around))
+        elif text:
+            words[around] += (count := len(text.split()))
+            if marked:
+                marks[-1] = (marks[-1][0] + count, marks[-1][1])
+    if marks:
+        return max(marks, key=lambda mark: mark[0])[1]
+    held: Counter[tuple[str, ...]] = Counter()
+    for around, count in words.items():
+        for depth in range(len(around) + 1):
+            held[around[:depth]] += count
+    return max((names for names, count in held.items() if count >= HOLDS * words.total()), key=len, default=())
+
+
 def labelled_counts(html: str) -> list[tuple[str, str, int, int]]:
     """Words by surroundings, and tags, inside and outside the article that the page itself marks."""
     counts: dict[tuple[str, str], list[int]] = {}
-    prior = PageWeights()
-    for tag, text, around in events(html):
-        inside = any(n in ARTICLE for n in around) and all(prior.share(n) for n in around)
+    prior, page = PageWeights(), list(events(html))
+    holding = names_around_article(page)
+    for tag, text, around in page:
+        inside = any(n in ARTICLE for n in around) and prior.least_share(around, holding) > 0
         for kind, name, amount in [("tag", tag.lstrip("/"), 1)] if tag else [("around", n, len(text.split())) for n in set(around)]:
             counts.setdefault((kind, name), [0, 0])[not inside] += amount
     return [(*key, *pair) for key, pair in counts.items()]
@@ -151,12 +187,13 @@ def main_text(html: str, weights: PageWeights) -> str:
     """The text of the best run of one page."""
     shares: dict[tuple[str, ...], float] = {(): 1.0}
     page, best, total, start, span = list(events(html)), 0.0, 0.0, 0, (0, 0)
+    holding = names_around_article(page)
     for i, (tag, text, around) in enumerate(page):
         if tag:
             total -= weights.tags.get(tag.lstrip("/"), UNKNOWN_TAG)
         else:
             if (share := shares.get(around)) is None:
-                share = shares[around] = min(map(weights.share, around))
+                share = shares[around] = weights.least_share(around, holding)
             total += WORD * len(text.split()) * share * (share >= OUTSIDE)
         if total <= 0:
             total, start = 0.0, i + 1

@@ -71,3 +71,22 @@ def test_page_text(spark):
     assert set(found[:31]) == {"Title First & bold line. Second part é Third."}
     assert found[31:34] == ["", "", "a < b"] and found[34] == "" and found[36] == "plain"
     assert html_text.learn_weights(frame.limit(0)).tags == {}
+
+
+WRAPPED = {
+    "body": PAGE.replace("<body>", '<body class="has-sidebar">'),
+    "form": PAGE.replace("<body>", "<body><form>"),
+    "div": PAGE.replace("<{0}>", '<div id="social-science"><{0}>').replace("</{0}>", "</{0}></div>"),
+}
+
+
+@pytest.mark.parametrize("wrapper", WRAPPED)
+def test_names_of_what_holds_the_article_do_not_empty_it(spark, wrapper):
+    # Made-up pages whose article stands inside an element that is named like a part outside it.
+    article = "Title First & bold line. Second part é Third."
+    wrapped, plain = WRAPPED[wrapper].format("article"), PAGE.format("article")
+    for labelled, pages in (([wrapped] * 30, [wrapped, plain]), ([plain] * 30, [wrapped])):
+        weights = html_text.learn_weights(spark.createDataFrame(list(enumerate(labelled)), "page_id int, html string"))
+        assert [html_text.main_text(page, weights) for page in pages] == [article] * len(pages)
+    if wrapper != "div":
+        assert html_text.main_text(WRAPPED[wrapper].format("div"), weights) == article
