@@ -21,11 +21,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atelier.llm.samples import hashed_sample
+from atelier.llm.samples import sample_per_value
 
 BINS, CLUSTERS = 4096, 4
-#: Labelled documents that the centroids are learned from.
-TRAINING_DOCUMENTS = 6000
+#: Labelled documents that the centroids are learned from, shared equally by the languages, and the least share of each.
+TRAINING_DOCUMENTS, LEAST_DOCUMENTS = 6000, 50
 #: Share of a typical training cosine under which a text is too far from all centroids.
 REJECTION = 0.2
 UNDETERMINED = "und"
@@ -81,6 +81,8 @@ def clusters(vectors: np.ndarray, count: int, rng: np.random.Generator, rounds:
 def fit_languages(labelled: DataFrame, key: str, text: str, language: str, at_most: int = TRAINING_DOCUMENTS, seed: int = 7) -> LanguageModel:
     """Learn centroids from about ``at_most`` documents whose language is known.
 
+    Every language gets an equal share of them, and ``LEAST_DOCUMENTS`` at least; a
+    language with fewer is learned from all it has, however large the others are.
     Counting runs in tasks; the driver receives one vector of ``BINS`` small counts per document.
     """
 
@@ -89,7 +91,7 @@ def fit_languages(labelled: DataFrame, key: str, text: str, language: str, at_mo
         found = [ngram_counts(t.as_py()) for t in texts]
         return pa.array([None if c is None else np.minimum(c, 65535).astype(np.uint16).tobytes() for c in found], pa.binary())
 
-    rows = hashed_sample(labelled.where(F.col(language).isNotNull()), key, at_most)
+    rows = sample_per_value(labelled.where(F.col(language).isNotNull()), key, language, at_most, LEAST_DOCUMENTS)
     found = rows.select(key, F.col(language), counted(F.col(text)).alias("grams")).where("grams is not null").collect()
     found = sorted((r[1], r[0], bytes(r[2])) for r in found)
     counts = np.stack([np.frombuffer(g, np.uint16) for *_, g in found]) if found else np.zeros((0, BINS), np.uint16)

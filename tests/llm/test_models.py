@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from atelier.llm import html_text, language, quality
+from atelier.llm import html_text, language, quality, samples
 
 SYLLABLES = {"aa": "ka to mi re su".split(), "bb": "schl ung ver zt eit".split(), "cc": "ção lh nh ões ria".split()}
 
@@ -54,6 +54,17 @@ def test_language_on_unseen_documents(documents):
     assert documents.select(language.identify(F.col("text"), nothing)["language"]).distinct().collect() == [("und",)]
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, "bb" if i % 1000 == 0 else "aa", 30), "bb" if i % 1000 == 0 else "aa") for i in range(5000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit_languages(frame, "doc_id", "text", "lang", at_most=100)
+    assert set(model.languages) == {"aa", "bb"}
+    assert {model.nearest(text)[0] for _, text, name in rows if name == "bb"} == {"bb"}
+    drawn = dict(samples.sample_per_value(frame, "doc_id", "lang", 100, 10).groupBy("lang").count().collect())
+    assert drawn["bb"] == 5 and 20 < drawn["aa"] < 100
+
+
 PAGE = (
     '<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body><nav><a href="/x">Menu item</a></nav>'
     '<!-- <p>no</p> --><div class="ad">Buy many cheap things now please</div><{0}><h1>Title</h1><p>First &amp; <b>bo</b>ld<br>line.<p title="a>b">Second\n part &eacute;</p>'
