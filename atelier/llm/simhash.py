@@ -189,3 +189,19 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
     classes = joined.join(least, "component").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: one with the least id, or without an id if none has any.
+
+    Rows are told apart by id and fingerprint, so different texts under one id, or under none, are groups of their own.
+    """
+    checkpoint_root(documents.sparkSession)
+    marked = documents.withColumn("_fingerprint", fingerprint(F.col(text), shingle))
+    points = marked.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(doc_id).alias("least_id")).checkpoint()
+    groups = fingerprint_groups(points.select("fingerprint"), distance).withColumnRenamed("node", "fingerprint")
+    order = F.struct(F.col("least_id").isNull().alias("missing"), "least_id", "fingerprint")
+    first = points.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min(order).alias("first"))
+    kept = first.select(F.col("first.least_id").alias("_least_id"), F.col("first.fingerprint").alias("_kept"))
+    same = F.col(doc_id).eqNullSafe(F.col("_least_id")) & (F.col("_fingerprint") == F.col("_kept"))
+    return marked.join(kept, same, "left_semi").dropDuplicates([doc_id, "_fingerprint"]).drop("_fingerprint")

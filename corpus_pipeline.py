@@ -35,11 +35,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group, once; documents without an id belong to no group and stay."""
+    """One document of each near-duplicate group, the one with the least id; ids may repeat or be missing."""
     small_batches(spark)
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    return simhash.first_of_each_group(docs, shingle=3, distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,11 @@ def test_repeated_rows_of_a_kept_document_stay_once(spark, data_dir):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir)
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4]
+
+
+def test_groups_are_told_apart_by_text_not_by_id(spark, data_dir):
+    rows = [(1, "a b c d e"), (1, "quite another text"), (2, "A b c d e"), (None, "no id here"), (None, "no id here"), (None, "a b c d e"), (None, "third text of all")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir)
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[3], rows[6]}
+    assert kept.count() == 4
