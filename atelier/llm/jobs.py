@@ -7,12 +7,13 @@ summed up as lengths and hashes.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import bpe, chat, decontamination, html_text, language, quality, sharding, simhash, token_counts, vectors
+from atelier.llm import bpe, chat, decontamination, html_text, language, quality, repair, sharding, simhash, token_counts, vectors
 from atelier.llm.batches import small_batches
 from atelier.session import new_workspace
 from atelier.sources.snapshot import read_table
@@ -157,3 +158,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", (_fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.rejected").alias("rejected")
     )
+
+
+def repair_conversations(conversations: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text of every ``known`` conversation, also of those that have no turn left."""
+    found = known.where("conv_id is not null").distinct().join(repair.summarise(repair.repair_conversations(conversations)), "conv_id", "left")
+    return found.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
