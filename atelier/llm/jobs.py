@@ -13,12 +13,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import bpe, chat, decontamination, html_text, language, quality, repair, sharding, simhash, token_counts, vectors
+from atelier.llm import bpe, chat, decontamination, html_text, language, licenses, quality, repair, sharding, simhash, token_counts, vectors
 from atelier.llm.batches import small_batches
 from atelier.session import new_workspace
 from atelier.sources.snapshot import read_table
 
 SHARDS = 40
+#: Notices whose exact places are counted.
+EXACT_NOTICES = ("mit license", "apache license", "general public license")
 #: Tokens that fit in the context which over-long documents are measured against.
 CONTEXT_TOKENS = 1024
 #: Labelled documents held out of training, by the remainder of a checksum of their id.
@@ -164,3 +166,21 @@ def repair_conversations(conversations: DataFrame, known: DataFrame) -> DataFram
     """Faults, cheapest repair and repaired text of every ``known`` conversation, also of those that have no turn left."""
     found = known.where("conv_id is not null").distinct().join(repair.summarise(repair.repair_conversations(conversations)), "conv_id", "left")
     return found.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, and the places of three common notices that are spelt exactly."""
+    found = table(spark, folder, "documents").select("doc_id", licenses.license_notices(F.col("text")).alias("found"))
+    exact = F.filter("found.notices", lambda n: n["phrase"].isin(*EXACT_NOTICES) & (n["edits"] == 0))
+    named = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["license"]))), ",")
+    likeness = F.transform("found.notices", lambda n: 1 - n["edits"] / F.length(n["phrase"]))
+    return found.withColumn("exact", exact).select(
+        "doc_id",
+        F.col("found.n_words").alias("n_words"),
+        F.size("exact").cast("bigint").alias("n_base"),
+        F.array_min("exact.word").alias("first_word"),
+        F.array_max("exact.word").alias("last_word"),
+        named("exact").alias("base_labels"),
+        named("found.notices").alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"),
+    )
