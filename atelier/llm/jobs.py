@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import bpe, chat, decontamination, html_text, language, licenses, quality, repair, sharding, simhash, token_counts, vectors
+from atelier.llm import bpe, chat, decontamination, html_text, language, licenses, quality, repair, sharding, simhash, token_counts, vectors, whitening
 from atelier.llm.batches import small_batches
 from atelier.session import new_workspace
 from atelier.sources.snapshot import read_table
@@ -184,3 +184,11 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         named("found.notices").alias("labels"),
         F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"),
     )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, one row for each, rounded down to 64ths first."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), step=64.0, shift=1_000_000)
+    return found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error"
+    )
