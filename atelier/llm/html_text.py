@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import takewhile
@@ -48,12 +49,13 @@ TAG_COST, UNKNOWN_TAG = 0.01, 0.1
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|select|iframe|object)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+NAMING = {"class", "id", "role"}
 
 ARTICLE = {"article", "main"}
 SECTIONS = ARTICLE | {"nav", "header", "footer", "aside", "form", "section", "menu", "dialog", "button"}
@@ -63,6 +65,18 @@ NEVER_AROUND = BOILERPLATE - {"form"}
 #: Elements that run on within a line; every other tag parts two blocks.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose text a reader doesn't see as text.
+HIDDEN = set("noscript template svg select object".split())
+#: Blocks end a paragraph that is still open, and a drawing or a choice that was never closed.
+BLOCKS = set(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
+)
+#: Open elements that an opening tag ends, unless they stand outside the innermost list or table.
+ENDS = {
+    **dict.fromkeys(BLOCKS, {"p", "svg", "select"}), "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
+    "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
+}
+NESTS = {"ul", "ol", "menu", "dl", "table"}
 #: Class, id and role names of what surrounds an article.
 OUTSIDE_NAME = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?"
@@ -94,40 +108,69 @@ def surroundings(name: str, rest: str) -> list[str]:
     """Names that an opening tag gives to what it holds: a sectioning element's own, and each class, id or role."""
     found = [name] if name in SECTIONS else []
     if "=" in rest:
-        found += ["." + n.lower() for groups in NAMES.findall(rest) for n in "".join(groups).split()]
+        found += ["." + n.lower() for attribute, *value in ATTRIBUTE.findall(rest) if attribute.lower() in NAMING for n in "".join(value).split()]
     return found
 
 
+class OpenElements:
+    """The elements open at a place of the page, and the names they give to what they hold."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, tuple[str, ...]]] = []
+        self.around: tuple[str, ...] = ()
+        self.count: Counter[str] = Counter()
+
+    def close(self, names: set[str], within: set[str] = frozenset()) -> None:
+        """End the innermost element of these names, with all left open inside it, unless one of ``within`` lies between."""
+        if not any(self.count[n] for n in names):
+            return
+        for i in range(len(self.stack) - 1, -1, -1):
+            name, around = self.stack[i]
+            if name in names:
+                self.count.subtract(n for n, _ in self.stack[i:])
+                self.around = around
+                del self.stack[i:]
+                return
+            if name in within:
+                return
+
+    def open(self, name: str, rest: str) -> None:
+        self.stack.append((name, self.around))
+        self.count[name] += 1
+        if names := surroundings(name, rest):
+            self.around = (*self.around, *names)
+
+    @property
+    def hidden(self) -> bool:
+        return any(self.count[n] > 0 for n in HIDDEN)
+
+
 def events(html: str):
     """``(tag, text, open names)`` in page order; a tag has no text, a text has no tag.
 
-    A closing tag ends the elements left open inside it; without an opening tag it ends none.
+    Tags that may be left out are closed as browsers do.  What hidden elements hold is skipped.
     """
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    around: tuple[str, ...] = ()
-    at = 0
+    open_elements, at = OpenElements(), 0
     for token in TOKEN.finditer(html):
-        if token.start() > at:
-            yield "", html[at : token.start()], around
+        if token.start() > at and not open_elements.hidden:
+            yield "", html[at : token.start()], open_elements.around
         at = token.end()
         if token["name"] is None:
             continue
-        name = token["name"].lower()
-        yield token["close"] + name, "", around
+        name, rest = token["name"].lower(), token["rest"]
         if token["close"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    around = stack[i][1]
-                    del stack[i:]
-                    break
-        elif name not in VOID and name not in ("p", "li"):
-            if names := surroundings(name, token["rest"]):
-                stack.append((name, around))
-                around = (*around, *names)
-            elif name not in INLINE:
-                stack.append((name, around))
-    if at < len(html):
-        yield "", html[at:], around
+            if not open_elements.hidden:
+                yield "/" + name, "", open_elements.around
+            open_elements.close({name})
+            continue
+        if name in ENDS:
+            open_elements.close(ENDS[name], NESTS)
+        if not open_elements.hidden:
+            yield name, "", open_elements.around
+        if name not in VOID and not (name == "svg" and rest.endswith("/")) and (name not in INLINE or "=" in rest and surroundings(name, rest)):
+            open_elements.open(name, rest)
+    if at < len(html) and not open_elements.hidden:
+        yield "", html[at:], open_elements.around
 
 
 def names_around_article(page: list[tuple[str, str, tuple[str, ...]]]) -> tuple[str, ...]:
@@ -183,22 +226,32 @@ def learn_weights(pages: DataFrame, key: str = "page_id", html: str = "html", at
     return weights
 
 
+def best_run(scores: Iterable[float]) -> tuple[int, int]:
+    """Start and end of the run with the highest sum, in one scan; empty if no score is positive."""
+    best, total, start, span = 0.0, 0.0, 0, (0, 0)
+    for i, score in enumerate(scores):
+        total += score
+        if total <= 0:
+            total, start = 0.0, i + 1
+        elif total > best:
+            best, span = total, (start, i + 1)
+    return span
+
+
 def main_text(html: str, weights: PageWeights) -> str:
     """The text of the best run of one page."""
     shares: dict[tuple[str, ...], float] = {(): 1.0}
-    page, best, total, start, span = list(events(html)), 0.0, 0.0, 0, (0, 0)
+    page = list(events(html))
     holding = names_around_article(page)
-    for i, (tag, text, around) in enumerate(page):
+
+    def score(tag: str, text: str, around: tuple[str, ...]) -> float:
         if tag:
-            total -= weights.tags.get(tag.lstrip("/"), UNKNOWN_TAG)
-        else:
-            if (share := shares.get(around)) is None:
-                share = shares[around] = weights.least_share(around, holding)
-            total += WORD * len(text.split()) * share * (share >= OUTSIDE)
-        if total <= 0:
-            total, start = 0.0, i + 1
-        elif total > best:
-            best, span = total, (start, i + 1)
+            return -weights.tags.get(tag.lstrip("/"), UNKNOWN_TAG)
+        if (share := shares.get(around)) is None:
+            share = shares[around] = weights.least_share(around, holding)
+        return WORD * len(text.split()) * share * (share >= OUTSIDE)
+
+    span = best_run(score(*event) for event in page)
     parts = []
     for tag, text, around in page[slice(*span)]:
         if tag:

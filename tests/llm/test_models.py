@@ -24,7 +24,7 @@ def documents(spark):
         if not good:
             text = rng.choice([text.upper().replace(" ", "!! "), text.replace(" ", " | "), (text.split()[0] + " ") * 60])
         rows.append((i, text, name if i % 9 else None, int(good) if i % 7 else None))
-    rows += [(900, None, "aa", 1), (901, "", None, 0), (902, "12 !!", None, None)]
+    rows += [(900, None, "aa", 1), (901, "", None, 0), (902, "\u2764\ufe0f 12 !!", None, None)]
     return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int")
 
 
@@ -101,3 +101,39 @@ def test_names_of_what_holds_the_article_do_not_empty_it(spark, wrapper):
         assert [html_text.main_text(page, weights) for page in pages] == [article] * len(pages)
     if wrapper != "div":
         assert html_text.main_text(WRAPPED[wrapper].format("div"), weights) == article
+
+
+# Made-up articles with parts that must neither end them nor stay in them.
+INSIDE = {
+    "closed drawing": '<svg class="icon" viewBox="0 0 1 1"/>',
+    "drawing": "<svg><title>An icon</title><path d='M0'/></svg>",
+    "unclosed drawing": "<svg><path>",
+    "custom element": "<select-box></select-box><object-view></object-view>",
+    "unclosed choice": "<select><option>One",
+    "advert in a paragraph": '<p class="ad">Buy cheap things now',
+    "advert in a list": '<ul><li class="promo">Buy cheap things now</ul>',
+    "other attributes": '<div data-id="menu" title="my class=ad id=menu">And</div>',
+}
+
+
+@pytest.mark.parametrize("part", INSIDE)
+def test_parts_inside_an_article(spark, part):
+    page = PAGE.format("article").replace("<p>Third.", f"{INSIDE[part]}<p>Third.")
+    weights = html_text.learn_weights(spark.createDataFrame(list(enumerate([PAGE.format("article")] * 30)), "page_id int, html string"))
+    expected = "Title First & bold line. Second part é" + " And" * (part == "other attributes") + " Third."
+    assert html_text.main_text(page, weights) == html_text.main_text(page, html_text.PageWeights()) == expected
+
+
+def test_best_run_equals_a_search_over_all_runs():
+    rng = random.Random(5)
+    for _ in range(300):
+        scores = [rng.choice([-3.0, -1.0, -0.5, 1.0, 2.0]) for _ in range(rng.randrange(12))]
+        start, end = html_text.best_run(scores)
+        assert sum(scores[start:end]) == max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)), default=0)
+
+
+def test_long_and_repeated_pages(spark):
+    page = PAGE.format("article").replace("<p>Third.", "<p>word</p>" * 50_000 + "<div>word " * 5000 + "<p>Third.")
+    frame = spark.createDataFrame([(1, page, "x"), (1, page, "x"), (2, None, None)], "page_id int, html string, text string")
+    texts = frame.select("page_id", html_text.extract_text(F.col("html"), html_text.learn_weights(frame)).alias("text")).collect()
+    assert sorted(len(r.text.split()) for r in texts) == [0, 55_009, 55_009]
