@@ -30,14 +30,15 @@ TRAINING_DOCUMENTS, LEAST_DOCUMENTS = 6000, 50
 REJECTION = 0.2
 UNDETERMINED = "und"
 
-NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+#: Marks belong to letters, but they also stand alone, as after many emoji.
+LETTER, NOT_LETTERS = regex.compile(r"\p{L}"), regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Hashed n-gram counts of a text's letters; none if it has no letter."""
-    letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not LETTER.search(text or ""):
         return None
+    letters = NOT_LETTERS.sub(" ", text.lower()).strip()
     data = np.frombuffer(f" {letters} ".encode(), np.uint8).astype(np.uint32)
     pairs = data[:-1] * 257 + data[1:]
     triples = pairs[:-1] * 263 + data[2:] + 1_000_003
