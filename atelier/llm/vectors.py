@@ -15,14 +15,14 @@ are cut into blocks of members and visitors that meet in tasks of bounded size.
 Tasks return link counts and only as many links as keep groups connected, never
 all pairs.
 
-Vectors that are null, zero, of another length than most, or hold null or
-non-finite components link with nothing.
+Vectors that are null or zero, or hold null or non-finite components, link with nothing.
+Vectors of different lengths can't be compared; each length is searched by itself.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -155,19 +155,11 @@ def _points(vectors: DataFrame) -> DataFrame:
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    usable = usable.where(F.size("vector") == (lengths["length"] if lengths else 0))
     return usable.groupBy("vector").agg(F.min("vec_id").alias("point"), F.count(F.lit(1)).alias("copies"))
 
 
-def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = 0.9) -> DataFrame:
-    """``(vec_id, n_links, component_id)`` per row: links to other rows, and the least id that links reach."""
-    checkpoint_root(embeddings.sparkSession)
-    vectors = embeddings.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    points = _points(vectors).checkpoint()
-    total = points.count()
-    if not total:
-        return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+def _links(points: DataFrame, total: int, threshold: float) -> DataFrame:
+    """Link counts of the ``total`` points, which are of one length, and connecting links between them (``node, root, links``)."""
     share = min(1.0, TRAINING_VECTORS / total)
     sample = points.where(F.pmod(F.xxhash64("point"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("point", "vector").toPandas()
     sample = sample if len(sample) else points.select("point", "vector").limit(1).toPandas()
@@ -202,7 +194,18 @@ def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "e
             return pd.DataFrame({"node": [], "root": [], "links": []}, dtype=np.int64)
         return linked_in_list(quantiser, key[0], block[held], block[~held], threshold)
 
-    found = members.unionByName(visitors).groupBy("list", "row", "column").applyInPandas(compared, "node bigint, root bigint, links bigint").checkpoint()
+    return members.unionByName(visitors).groupBy("list", "row", "column").applyInPandas(compared, "node bigint, root bigint, links bigint").checkpoint()
+
+
+def near_vectors(embeddings: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", threshold: float = 0.9) -> DataFrame:
+    """``(vec_id, n_links, component_id)`` per row: links to other rows, and the least id that links reach."""
+    checkpoint_root(embeddings.sparkSession)
+    vectors = embeddings.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    points = _points(vectors).checkpoint()
+    lengths = points.groupBy(F.size("vector").alias("length")).count().collect()
+    if not lengths:
+        return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    found = reduce(DataFrame.unionByName, [_links(points.where(F.size("vector") == length), count, threshold) for length, count in lengths])
     counts = found.groupBy(F.col("node").alias("point")).agg(F.sum("links").alias("links"))
     groups = connected_components(found, "node", "root").withColumnRenamed("node", "point")
     classes = (

@@ -75,17 +75,20 @@ def vector_rows():
     base = rng.normal(size=(120, 16))
     near = base[:60] + rng.normal(size=(60, 16)) * 0.25
     rows = [v.tolist() for v in np.concatenate([base, near])] + [base[0].tolist()] * 40 + [(base[1] * 1e-30).tolist(), (base[2] * 1e30).tolist()]
-    return rows + [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, [1.0, 2.0]]
+    short = [[1.0, 2.0], [2.0, 4.0], [2.0, 1.0], [1.0, 1.9], [5.0]]
+    return rows + [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15, *short]
 
 
 @pytest.mark.parametrize("block", [8192, 16])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK", block)
     rows = vector_rows()
-    good = [i for i, v in enumerate(rows) if v and len(v) == 16 and all(x is not None and np.isfinite(x) for x in v) and any(v)]
-    unit = np.array([rows[i] for i in good])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    close = [(good[i], good[j]) for i, j in np.argwhere(unit @ unit.T >= 0.9) if i != j]
+    close = []
+    for length in (16, 2, 1):
+        good = [i for i, v in enumerate(rows) if v and len(v) == length and all(x is not None and np.isfinite(x) for x in v) and any(v)]
+        unit = np.array([rows[i] for i in good])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        close += [(good[i], good[j]) for i, j in np.argwhere(unit @ unit.T >= 0.9) if i != j]
     frame = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
     found = {r.vec_id: r for r in vectors.near_vectors(frame).collect()}
     assert {i: r.n_links for i, r in found.items()} == {i: sum(a == i for a, _ in close) for i in range(len(rows))}
