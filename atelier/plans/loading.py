@@ -64,13 +64,9 @@ def load_dimension_compat(wh: Warehouse, source: DataFrame, spec: model.EntitySp
 
 
 def load_facts(wh: Warehouse, source: DataFrame, load_ts) -> int:
-    """Append every distinct line of orders the fact lacks; returns the lines added.
-
-    Lines are sorted by creation date inside each task so every file's
-    row groups cover narrow date ranges, which period refreshes then skip.
-    """
+    """Append every distinct line of orders the fact lacks; returns the lines added."""
     fresh = incremental.new_order_lines(source, wh.table(model.ORDERS.table), load_ts)
-    return _append_counted(wh, model.ORDERS.table, fresh.sortWithinPartitions("order_created_date"), load_ts)
+    return _append_counted(wh, model.ORDERS.table, fresh, load_ts)
 
 
 def record_run(wh: Warehouse, load_ts) -> None:

@@ -13,6 +13,9 @@ Writes use what Spark's catalog offers:
   (dynamic).
 * ``truncate``   – ``TRUNCATE TABLE``; the definition is kept.
 
+The order fact is stored by month (:mod:`atelier.sources.monthly`), so that a reader or a
+replacement of some months leaves the others' files alone.
+
 Old versions left by ``replace`` stay on storage for readers still scanning
 them; they are never deleted by this module.
 """
@@ -25,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from atelier import model
+from atelier.sources.monthly import MONTH, ByMonth, MonthlyTable, files_table
 from atelier.sources.snapshot import read_table
 
 # Warehouse tables and the column they are partitioned by (None: unpartitioned).
-DEFAULT_TABLES: dict[str, tuple[T.StructType, str | None]] = {
+DEFAULT_TABLES: dict[str, tuple[T.StructType, str | ByMonth | None]] = {
     **{name: (schema, None) for name, schema in model.WAREHOUSE_SCHEMAS.items()},
+    model.ORDERS.table: (model.WAREHOUSE_SCHEMAS[model.ORDERS.table], ByMonth("order_created_date", model.ORDERS.key)),
     model.MART_TABLE: (model.MART_SCHEMA, "report_period"),
 }
 
@@ -45,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._monthly: dict[str, MonthlyTable | None] = {}
 
     # -- set up -----------------------------------------------------------
     @classmethod
@@ -52,7 +58,7 @@ class Warehouse:
         cls,
         spark: SparkSession,
         location: str,
-        tables: dict[str, tuple[T.StructType, str | None]] | None = None,
+        tables: dict[str, tuple[T.StructType, str | ByMonth | None]] | None = None,
         database: str | None = None,
     ) -> "Warehouse":
         """Create the database at ``location`` and its empty tables."""
@@ -63,8 +69,11 @@ class Warehouse:
             wh.define(name, schema, part)
         return wh
 
-    def define(self, name: str, schema: T.StructType, partition_by: str | list[str] | None = None) -> None:
+    def define(self, name: str, schema: T.StructType, partition_by: str | list[str] | ByMonth | None = None) -> None:
         """Create a table (if absent); ``partition_by`` columns must come last in ``schema``."""
+        if isinstance(partition_by, ByMonth):
+            MonthlyTable.create(self.spark, self.name(name), schema, partition_by)
+            return
         columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
         parts = f" PARTITIONED BY ({', '.join(columns)})" if columns else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet{parts}")
@@ -82,7 +91,19 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
-    def table(self, table: str) -> DataFrame:
+    def monthly(self, table: str) -> MonthlyTable | None:
+        """The table's months, if it is stored by month."""
+        if table not in self._monthly:
+            found = self.spark.catalog.tableExists(files_table(self.name(table)))
+            if not found and not self.exists(table):
+                return None
+            self._monthly[table] = MonthlyTable(self.spark, self.name(table)) if found else None
+        return self._monthly[table]
+
+    def table(self, table: str, months: list[str | None] | None = None) -> DataFrame:
+        """The table's rows; with ``months`` (``yyyy-MM``, None for rows without a date), only those of a monthly table's months."""
+        if monthly := self.monthly(table):
+            return monthly.read(months).drop(MONTH)
         return self.spark.table(self.name(table))
 
     def columns(self, table: str) -> list[str]:
@@ -99,11 +120,17 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
 
     def append(self, table: str, df: DataFrame) -> None:
+        if monthly := self.monthly(table):
+            monthly.append(df)
+            return
         self._aligned(table, df).write.insertInto(self.name(table), overwrite=False)
         self._refresh(table)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Swap in a complete new version of an unpartitioned table in one catalog step."""
+        """Swap in a complete new version of an unpartitioned or monthly table in one catalog step."""
+        if monthly := self.monthly(table):
+            monthly.replace(df)
+            return
         folder = f"{self.location}/{table}__v{uuid.uuid4().hex[:12]}"
         self._aligned(table, df).write.mode("errorifexists").parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
@@ -137,5 +164,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {spec})")
 
     def truncate(self, table: str) -> None:
+        if monthly := self.monthly(table):
+            monthly.truncate()
+            return
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
         self._refresh(table)
