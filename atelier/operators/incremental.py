@@ -132,16 +132,26 @@ def upsert_orders(source: DataFrame, target: DataFrame, load_ts, spec: model.Ent
     the source's distinct lines (stamped ``load_ts``); other orders and rows
     with a null order id stay as stored.  The changed ids are checkpointed
     once and used by both halves."""
-    cols = list(spec.columns)
     changed = changed_orders(source, target, spec).checkpoint()
-    kept = target.select(*cols, "load_dttm").join(changed, spec.key, "left_anti")
-    fresh = (
-        source.select(*cols).where(F.col(spec.key).isNotNull())
-        .join(changed, spec.key, "left_semi")
-        .distinct()
-        .withColumn("load_dttm", timestamp_literal(load_ts))
-    )
-    return kept.unionByName(fresh)
+    kept = target.select(*spec.columns, "load_dttm").join(changed, spec.key, "left_anti")
+    return kept.unionByName(lines_of(changed, source, load_ts, spec))
+
+
+def lines_of(orders: DataFrame, source: DataFrame, load_ts, spec: model.EntitySpec = model.ORDERS) -> DataFrame:
+    """The source's distinct lines of the given orders, stamped with ``load_ts``."""
+    lines = source.select(*spec.columns).where(F.col(spec.key).isNotNull()).join(orders, spec.key, "left_semi")
+    return lines.distinct().withColumn("load_dttm", timestamp_literal(load_ts))
+
+
+def changed_keys(before: DataFrame, after: DataFrame, spec: model.EntitySpec) -> DataFrame:
+    """Keys whose rows differ between two versions of a dimension, in any attribute or in number.
+
+    Equal rows of both versions cancel out in one map-side combined aggregate.
+    """
+    cols = list(spec.columns)
+    rows = before.select(*cols, F.lit(1).alias("_n")).unionByName(after.select(*cols, F.lit(-1).alias("_n")))
+    differing = rows.groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != F.lit(0))
+    return differing.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
 
 
 def load_log_entry(log: DataFrame, load_ts) -> DataFrame:

@@ -159,9 +159,23 @@ def upsert_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the lines of changed and new orders; returns f_orders after the run."""
     wh = restored_warehouse(spark, folder, "upsert-orders", [model.ORDERS.table])
+    loading.upsert_facts(wh, Snapshot(spark, folder)[model.ORDERS.source], SNAPSHOT_TIME)
+    return wh.table(model.ORDERS.table)
+
+
+def upsert_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month of the fact loses and gains when changed and new orders are applied."""
+    wh = restored_warehouse(spark, folder, "upsert-months", [model.ORDERS.table])
     return loading.upsert_facts(wh, Snapshot(spark, folder)[model.ORDERS.source], SNAPSHOT_TIME)
 
 
+def upsert_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart, apply the sites' changed and new rows, refresh only the touched periods; returns the mart."""
+    wh = restored_warehouse(spark, folder, "upsert-warehouse")
+    loading.rebuild_mart(wh, SNAPSHOT_DAY)
+    return loading.upsert_warehouse(wh, site_sources(spark, folder), SNAPSHOT_TIME, SNAPSHOT_DAY)
+
+
 # -- reports ------------------------------------------------------------------
 
 def _warehouse_inputs(spark: SparkSession, folder: str):

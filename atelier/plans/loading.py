@@ -17,16 +17,18 @@ A second run with the same inputs and timestamp therefore changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier import model
 from atelier.functions import report_period, timestamp_literal
 from atelier.operators import incremental
 from atelier.plans.mart import craftsman_report
+from atelier.sources.monthly import MONTH
 from atelier.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,10 @@ ERASE_ORDER = (
     model.CUSTOMERS.table, model.PRODUCTS.table, model.LOAD_LOG_TABLE,
 )
 
+#: Periods that a run's changes touch, kept until its mart refresh has succeeded and after.
+CHANGED_PERIODS_TABLE = "changed_report_periods"
+CHANGED_PERIODS = T.StructType([model.LOAD_DTTM, T.StructField(MONTH, T.StringType())])
+
 
 def _append_counted(wh: Warehouse, table: str, rows: DataFrame, load_ts) -> int:
     """Append ``rows``, which are stamped with ``load_ts``, and return how many were written.
@@ -138,59 +144,49 @@ def _watermark(wh: Warehouse):
     return wh.table(model.LOAD_LOG_TABLE).agg(F.max("load_dttm")).collect()[0][0]
 
 
+def periods_using(wh: Warehouse, spec: model.EntitySpec, keys: DataFrame) -> DataFrame:
+    """Report periods with fact rows that use one of the dimension keys; reads the fact's key column only."""
+    fact = wh.monthly(model.ORDERS.table).read().select(MONTH, spec.key)
+    return fact.join(keys.select(spec.key), spec.key, "left_semi").select(MONTH).distinct()
+
+
 def affected_periods(wh: Warehouse, since) -> DataFrame:
     """Report periods whose mart rows change because of rows loaded after ``since``.
 
-    A new fact row changes its own period; a dimension row loaded later can
-    change the current version of its key, so every period where the key
-    occurs is recomputed.
+    A new fact row changes its own period.  Files hold the rows of one run or
+    of replaced months, so the scan for them skips most files by their load times.  A
+    dimension row loaded later can change the current version of its key, so
+    every period where the key occurs is recomputed.
     """
     after = (F.col("load_dttm") > F.lit(since)) if since is not None else F.lit(True)
-    fact = wh.table(model.ORDERS.table).select(
-        report_period().alias("report_period"), "load_dttm", *[spec.key for spec in DIMENSIONS]
-    )
-    touched = after
-    for i, spec in enumerate(DIMENSIONS):
-        # Keys loaded after ``since`` are usually a small delta, which adaptive
-        # execution broadcasts, so the fact is read once for all three checks.
-        keys = wh.table(spec.table).where(after).select(spec.key, F.lit(True).alias(f"_hit{i}")).distinct()
-        fact = fact.join(keys, spec.key, "left")
-        touched = touched | F.coalesce(F.col(f"_hit{i}"), F.lit(False))
-    return fact.where(touched).select("report_period").distinct()
+    periods = wh.monthly(model.ORDERS.table).read().where(after).select(MONTH)
+    for spec in DIMENSIONS:
+        keys = wh.table(spec.table).where(after).select(spec.key).distinct()
+        if not keys.isEmpty():
+            periods = periods.unionByName(periods_using(wh, spec, keys))
+    return periods.distinct()
 
 
-def refresh_mart(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
-    """Load new rows, then recompute only the mart periods they touch.
+def refresh_periods(wh: Warehouse, periods: list[str | None], as_of=None) -> DataFrame:
+    """Recompute some periods of the mart from those months of the fact; returns the stored mart.
 
-    Periods are replaced with a dynamic partition overwrite; a period left
-    without rows is dropped.  The result equals a full rebuild.
+    Periods are replaced with a dynamic partition overwrite; one left without rows is dropped.
     """
-    since = _watermark(wh)
-    load_sources(wh, sources, load_ts)
-    periods = [r[0] for r in affected_periods(wh, since).collect()]
-    orders = wh.table(model.ORDERS.table).where(created_in_periods(periods))
-    fresh = report_from(wh, as_of, orders).checkpoint()
-    wh.overwrite(model.MART_TABLE, fresh, dynamic=True)
-    kept = {r[0] for r in fresh.select("report_period").distinct().collect()}
-    wh.drop_partitions(model.MART_TABLE, "report_period", [p for p in periods if p not in kept])
-    record_run(wh, load_ts)
+    if periods:
+        fresh = report_from(wh, as_of, wh.table(model.ORDERS.table, periods)).checkpoint()
+        wh.overwrite(model.MART_TABLE, fresh, dynamic=True)
+        kept = {r[0] for r in fresh.select(MONTH).distinct().collect()}
+        wh.drop_partitions(model.MART_TABLE, MONTH, [p for p in periods if p not in kept])
     return wh.table(model.MART_TABLE)
 
 
-def created_in_periods(periods: list[str | None], column: str = "order_created_date") -> Column:
-    """Rows whose creation month is one of ``periods`` (``yyyy-MM``; None for a null date).
-
-    Written as date ranges so Parquet skips row groups by their min/max
-    statistics; the list is bounded by the calendar, not by the data.
-    """
-    cond = F.lit(False)
-    for p in sorted({p for p in periods if p is not None}):
-        start = dt.date.fromisoformat(f"{p}-01")
-        end = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
-        cond = cond | ((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
-    if None in periods:
-        cond = cond | F.col(column).isNull()
-    return cond
+def refresh_mart(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
+    """Load new rows, then recompute only the mart periods they touch; the result equals a full rebuild."""
+    since = _watermark(wh)
+    load_sources(wh, sources, load_ts)
+    mart = refresh_periods(wh, [r[0] for r in affected_periods(wh, since).collect()], as_of)
+    record_run(wh, load_ts)
+    return mart
 
 
 def upsert_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
@@ -199,10 +195,62 @@ def upsert_dimension(wh: Warehouse, source: DataFrame, spec: model.EntitySpec, l
     return wh.table(spec.table)
 
 
-def upsert_facts(wh: Warehouse, source: DataFrame, load_ts) -> DataFrame:
-    """Replace every line of changed or new orders; one-step replace of the fact."""
-    wh.replace(model.ORDERS.table, incremental.upsert_orders(source, wh.table(model.ORDERS.table), load_ts))
-    return wh.table(model.ORDERS.table)
+def no_note(periods: list[str | None]) -> None:
+    """Nothing to note about periods that are about to change."""
+
+
+def upsert_facts(wh: Warehouse, source: DataFrame, load_ts, note: Callable[[list[str | None]], None] = no_note) -> DataFrame:
+    """Replace every line of changed or new orders, rewriting only the months that lose or gain lines.
+
+    All these months are switched in one step.  ``note`` is told about them just before.
+    Returns per month: ``report_period, lines_before, lines_removed, lines_added, lines_after``.
+    """
+    fact = wh.monthly(model.ORDERS.table)
+    changed = incremental.changed_orders(source, fact.read()).checkpoint()
+    fresh = incremental.lines_of(changed, source, load_ts).checkpoint()
+    lines = lambda rows, before, removed, added: rows.select(MONTH, before.alias("before"), removed.alias("removed"), added.alias("added"))
+    zero, one = F.lit(0), F.lit(1)
+    stored = fact.read().select(MONTH, model.ORDERS.key).join(changed.withColumn("_changed", one), model.ORDERS.key, "left")
+    gone = lines(stored, one, F.coalesce("_changed", zero), zero)
+    come = lines(fresh.withColumn(MONTH, report_period()), zero, zero, one)
+    sums = gone.unionByName(come).groupBy(MONTH).agg(*[F.sum(c).alias(f"lines_{c}") for c in ("before", "removed", "added")]).checkpoint()
+    months = [r[0] for r in sums.where("lines_removed + lines_added > 0").select(MONTH).collect()]
+    if months:
+        note(months)
+        fact.replace(wh.table(model.ORDERS.table, months).join(changed, model.ORDERS.key, "left_anti").unionByName(fresh), months)
+    return sums.withColumn("lines_after", F.expr("lines_before - lines_removed + lines_added"))
+
+
+def upsert_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
+    """One run that applies changed source rows as well as new ones, then refreshes only the mart periods they touch.
+
+    Every table is compared with its new version first.  The periods that use a changed
+    row, in its old or new state, are written down before the table is switched.  So a run
+    that stopped anywhere is finished by repeating it: what is already switched no
+    longer differs, but its periods are still known.  The run is logged last; repeating
+    a logged run changes nothing.  Returns the stored mart.
+    """
+    wh.define(CHANGED_PERIODS_TABLE, CHANGED_PERIODS)
+    ts, found = timestamp_literal(load_ts), set()
+
+    def note(periods: list[str | None]) -> None:
+        found.update(periods)
+        rows = wh.spark.createDataFrame([(p,) for p in periods], f"{MONTH} string")
+        wh.append(CHANGED_PERIODS_TABLE, rows.select(ts.alias("load_dttm"), MONTH))
+
+    for spec in DIMENSIONS:
+        before = wh.table(spec.table)
+        after = incremental.upsert_dimension(sources[spec.source], before, spec, load_ts).checkpoint()
+        keys = incremental.changed_keys(before, after, spec).checkpoint()
+        if not keys.isEmpty():
+            note([r[0] for r in periods_using(wh, spec, keys).collect()])
+            wh.replace(spec.table, after)
+    upsert_facts(wh, sources[model.ORDERS.source], load_ts, note)
+    if wh.table(model.LOAD_LOG_TABLE).where(F.col("load_dttm") == ts).isEmpty():
+        found.update(r[0] for r in wh.table(CHANGED_PERIODS_TABLE).where(F.col("load_dttm") == ts).select(MONTH).distinct().collect())
+    mart = refresh_periods(wh, list(found), as_of)
+    record_run(wh, load_ts)
+    return mart
 
 
 # ---------------------------------------------------------------------------
@@ -285,7 +333,7 @@ UPSERT_DIM_CUSTOMERS_SQL = _upsert_dimension_sql(model.CUSTOMERS)
 UPSERT_DIM_PRODUCTS_SQL = _upsert_dimension_sql(model.PRODUCTS)
 
 _OCOLS = ", ".join(model.ORDER_COLUMNS)
-UPSERT_FACT_ORDERS_SQL = f"""
+_CHANGED_ORDERS = f"""
 WITH s AS (SELECT DISTINCT {_OCOLS} FROM craft_market_orders_customers WHERE order_id IS NOT NULL),
 t AS (SELECT DISTINCT {_OCOLS} FROM f_orders WHERE order_id IS NOT NULL),
 chg AS (
@@ -293,11 +341,24 @@ chg AS (
   UNION
   SELECT order_id FROM (SELECT * FROM t EXCEPT SELECT * FROM s) AS b WHERE order_id IN (SELECT order_id FROM s)
 )
+"""
+UPSERT_FACT_ORDERS_SQL = f"""{_CHANGED_ORDERS}
 SELECT * FROM f_orders WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM chg)
 UNION ALL
 SELECT s.*, {_TS} AS load_dttm FROM s WHERE order_id IN (SELECT order_id FROM chg)
 """
 
+UPSERT_FACT_BY_MONTH_SQL = f"""{_CHANGED_ORDERS}
+SELECT report_period, CAST(sum(b) AS BIGINT) AS lines_before, CAST(sum(r) AS BIGINT) AS lines_removed,
+  CAST(sum(a) AS BIGINT) AS lines_added, CAST(sum(b - r + a) AS BIGINT) AS lines_after
+FROM (
+  SELECT strftime(order_created_date, '%Y-%m') AS report_period, 1 AS b,
+    CASE WHEN order_id IN (SELECT order_id FROM chg) THEN 1 ELSE 0 END AS r, 0 AS a FROM f_orders
+  UNION ALL
+  SELECT strftime(order_created_date, '%Y-%m'), 0, 0, 1 FROM s WHERE order_id IN (SELECT order_id FROM chg)
+) AS moves GROUP BY 1
+"""
+
 
 def load_warehouse_sql(craftsmen: str, customers: str, products: str, orders: str) -> str:
     """The mart after a warehouse run whose four loads read the given relations."""
@@ -315,6 +376,16 @@ LOAD_WAREHOUSE_SQL = load_warehouse_sql(
     "craft_market_craftsmans", "craft_market_customers", "craft_market_masters_products", "craft_market_orders_customers"
 )
 
+
+def _upserted_mart_sql() -> str:
+    from atelier.plans.mart import craftsman_report_sql
+
+    tables = {"orders": UPSERT_FACT_ORDERS_SQL, "products": UPSERT_DIM_PRODUCTS_SQL, "customers": UPSERT_DIM_CUSTOMERS_SQL, "craftsmen": UPSERT_DIM_CRAFTSMEN_SQL}
+    return craftsman_report_sql(**{name: f"({sql})" for name, sql in tables.items()})
+
+
+UPSERT_LOAD_WAREHOUSE_SQL = _upserted_mart_sql()
+
 SINK_APPEND_SQL = f"SELECT * FROM d_craftsmans UNION ALL SELECT *, {_TS} AS load_dttm FROM craft_market_craftsmans"
 SINK_OVERWRITE_SQL = f"SELECT {', '.join(model.PRODUCT_COLUMNS)}, {_TS} AS load_dttm FROM craft_market_masters_products"
 TRUNCATE_KEEP_SCHEMA_SQL = "SELECT * FROM f_orders WHERE false"

@@ -1,5 +1,6 @@
 """Physical plans: no Python in the mart, pushed-down filters, partial top-k, one fact read per branch."""
 
+from atelier import model
 from atelier.plans import jobs, mart, reports
 from atelier.sources.snapshot import Snapshot
 
@@ -40,15 +41,12 @@ def test_left_join_on_differently_named_keys(spark):
     assert got == [(0, "n", None, None), (1, "a", 1, 10), (1, "a", 1, 11), (2, "b", None, None), (2, "b", None, None)]
 
 
-def test_period_filter_reaches_the_parquet_scan(spark, data_dir):
-    import datetime as d
-
-    from atelier.plans.loading import created_in_periods
-
-    fact = Snapshot(spark, f"{data_dir}/sf0.01")["f_orders"]
-    df = fact.where(created_in_periods(["2023-12", None]))
-    physical = plan(df)
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_created_date,2023-12-01),LessThan(order_created_date,2024-01-01)" in physical
-    days = {r.order_created_date for r in df.select("order_created_date").distinct().collect()}
-    assert None in days and all(x is None or (x.year, x.month) == (2023, 12) for x in days)
-    assert any(x is not None and x >= d.date(2023, 12, 1) for x in days)
+def test_refresh_of_one_month_reads_one_partition(spark, data_dir):
+    wh = jobs.restored_warehouse(spark, f"{data_dir}/sf0.001", "test-pruning", [model.ORDERS.table])
+    stored = wh.monthly(model.ORDERS.table).versions()
+    for month in ("2023-12", None):
+        rows = wh.table(model.ORDERS.table, [month])
+        files = rows.inputFiles()
+        assert files and all(f"report_period={month or '__HIVE_DEFAULT_PARTITION__'}/version={stored[month]}/" in f for f in files)
+        days = {r[0] for r in rows.select("order_created_date").distinct().collect()}
+        assert days == {None} if month is None else {(d.year, d.month) for d in days} == {(2023, 12)}
