@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from atelier import model
 from atelier.functions import timestamp_literal
 from atelier.operators import identity
-from atelier.plans import consolidation, estimates, loading, mart, models, reports, staging
+from atelier.plans import consolidation, estimates, history, loading, mart, models, reports, staging
 from atelier.session import new_workspace
 from atelier.sources import csv_exports
 from atelier.sources.snapshot import Snapshot
@@ -21,6 +21,8 @@ from atelier.sources.warehouse import DEFAULT_TABLES, Warehouse
 
 #: The moment the folders' extracts were taken: the load time of a run on them, and the day buyer ages refer to.
 SNAPSHOT_TIME, SNAPSHOT_DAY = "2025-01-01 00:00:00", "2025-01-01"
+#: The last run that a rollback keeps.
+KEEP_UNTIL = "2024-04-01 00:00:00"
 
 WAREHOUSE_TABLES = [
     model.CRAFTSMEN.table, model.CUSTOMERS.table, model.PRODUCTS.table, model.ORDERS.table, model.LOAD_LOG_TABLE,
@@ -176,8 +178,34 @@ def upsert_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return loading.upsert_warehouse(wh, site_sources(spark, folder), SNAPSHOT_TIME, SNAPSHOT_DAY)
 
 
+def roll_back_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the mart, take back every run after the first quarter of 2024, and return the mart as it is then."""
+    wh = restored_warehouse(spark, folder, "roll-back")
+    loading.rebuild_mart(wh, SNAPSHOT_DAY)
+    return loading.roll_back(wh, KEEP_UNTIL, SNAPSHOT_DAY)
+
+
+def load_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each product with the time it was valid."""
+    wh = restored_warehouse(spark, folder, "product-history", [model.PRODUCTS.table])
+    return history.load_product_history(wh, Snapshot(spark, folder)[model.PRODUCTS.source], SNAPSHOT_TIME)
+
+
 # -- reports ------------------------------------------------------------------
 
+def revenue_at_order_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per craftsman at the prices of the order days and at today's."""
+    snap = Snapshot(spark, folder)
+    versions = history.product_versions(snap[model.PRODUCTS.table], snap[model.PRODUCTS.source], SNAPSHOT_TIME)
+    return history.revenue_at_order_price(snap[model.ORDERS.table], versions)
+
+
+def warehouse_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each warehouse run loaded into every table."""
+    snap = Snapshot(spark, folder)
+    return history.run_history(snap[model.LOAD_LOG_TABLE], {name: snap[name] for name in history.RUN_COUNTS.values()})
+
+
 def _warehouse_inputs(spark: SparkSession, folder: str):
     snap = Snapshot(spark, folder)
     return snap["f_orders"], snap["d_products"], snap["d_customers"], snap["d_craftsmans"]

@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +39,9 @@ ERASE_ORDER = (
     model.CUSTOMERS.table, model.PRODUCTS.table, model.LOAD_LOG_TABLE,
 )
 
-#: Periods that a run's changes touch, kept until its mart refresh has succeeded and after.
-CHANGED_PERIODS_TABLE = "changed_report_periods"
-CHANGED_PERIODS = T.StructType([model.LOAD_DTTM, T.StructField(MONTH, T.StringType())])
+#: Periods that changes have touched since the mart was last brought in line.
+PENDING_PERIODS_TABLE = "pending_report_periods"
+PENDING_PERIODS = T.StructType([T.StructField(MONTH, T.StringType())])
 
 
 def _append_counted(wh: Warehouse, table: str, rows: DataFrame, load_ts) -> int:
@@ -158,7 +158,7 @@ def affected_periods(wh: Warehouse, since) -> DataFrame:
     dimension row loaded later can change the current version of its key, so
     every period where the key occurs is recomputed.
     """
-    after = (F.col("load_dttm") > F.lit(since)) if since is not None else F.lit(True)
+    after = (F.col("load_dttm") > since) if since is not None else F.lit(True)
     periods = wh.monthly(model.ORDERS.table).read().where(after).select(MONTH)
     for spec in DIMENSIONS:
         keys = wh.table(spec.table).where(after).select(spec.key).distinct()
@@ -221,6 +221,20 @@ def upsert_facts(wh: Warehouse, source: DataFrame, load_ts, note: Callable[[list
     return sums.withColumn("lines_after", F.expr("lines_before - lines_removed + lines_added"))
 
 
+def note_periods(wh: Warehouse, periods: list[str | None]) -> None:
+    """Write down periods whose mart rows are about to be out of date."""
+    wh.define(PENDING_PERIODS_TABLE, PENDING_PERIODS)
+    wh.append(PENDING_PERIODS_TABLE, wh.spark.createDataFrame([(p,) for p in periods], PENDING_PERIODS))
+
+
+def refresh_noted_periods(wh: Warehouse, as_of=None) -> DataFrame:
+    """Recompute the mart periods written down since the last refresh, also by runs that stopped; returns the stored mart."""
+    wh.define(PENDING_PERIODS_TABLE, PENDING_PERIODS)
+    mart = refresh_periods(wh, [r[0] for r in wh.table(PENDING_PERIODS_TABLE).distinct().collect()], as_of)
+    wh.truncate(PENDING_PERIODS_TABLE)
+    return mart
+
+
 def upsert_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_of=None) -> DataFrame:
     """One run that applies changed source rows as well as new ones, then refreshes only the mart periods they touch.
 
@@ -230,29 +244,47 @@ def upsert_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_o
     longer differs, but its periods are still known.  The run is logged last; repeating
     a logged run changes nothing.  Returns the stored mart.
     """
-    wh.define(CHANGED_PERIODS_TABLE, CHANGED_PERIODS)
-    ts, found = timestamp_literal(load_ts), set()
-
-    def note(periods: list[str | None]) -> None:
-        found.update(periods)
-        rows = wh.spark.createDataFrame([(p,) for p in periods], f"{MONTH} string")
-        wh.append(CHANGED_PERIODS_TABLE, rows.select(ts.alias("load_dttm"), MONTH))
-
     for spec in DIMENSIONS:
         before = wh.table(spec.table)
         after = incremental.upsert_dimension(sources[spec.source], before, spec, load_ts).checkpoint()
         keys = incremental.changed_keys(before, after, spec).checkpoint()
         if not keys.isEmpty():
-            note([r[0] for r in periods_using(wh, spec, keys).collect()])
+            note_periods(wh, [r[0] for r in periods_using(wh, spec, keys).collect()])
             wh.replace(spec.table, after)
-    upsert_facts(wh, sources[model.ORDERS.source], load_ts, note)
-    if wh.table(model.LOAD_LOG_TABLE).where(F.col("load_dttm") == ts).isEmpty():
-        found.update(r[0] for r in wh.table(CHANGED_PERIODS_TABLE).where(F.col("load_dttm") == ts).select(MONTH).distinct().collect())
-    mart = refresh_periods(wh, list(found), as_of)
+    upsert_facts(wh, sources[model.ORDERS.source], load_ts, lambda periods: note_periods(wh, periods))
+    mart = refresh_noted_periods(wh, as_of)
     record_run(wh, load_ts)
     return mart
 
 
+def roll_back(wh: Warehouse, keep_until, as_of=None) -> DataFrame:
+    """Remove every row loaded after ``keep_until`` from the warehouse and its load log; returns the mart without them.
+
+    Only months of the fact with such rows are rewritten, and only periods that used a
+    removed row are recomputed.  The log comes last, so a stopped rollback is finished by repeating it.
+    """
+    later = F.col("load_dttm") > timestamp_literal(keep_until)
+    periods = [r[0] for r in affected_periods(wh, timestamp_literal(keep_until)).collect()]
+    if periods:
+        note_periods(wh, periods)
+    fact = wh.monthly(model.ORDERS.table)
+    months = [r[0] for r in fact.read().where(later).select(MONTH).distinct().collect()]
+    if months:
+        fact.replace(wh.table(model.ORDERS.table, months).where(~F.coalesce(later, F.lit(False))), months)
+    # Dimension rows tell which periods are out of date, so they go after these are written down.
+    for spec in DIMENSIONS:
+        _keep_rows(wh, spec.table, later)
+    mart = refresh_noted_periods(wh, as_of)
+    _keep_rows(wh, model.LOAD_LOG_TABLE, later)
+    return mart
+
+
+def _keep_rows(wh: Warehouse, table: str, unwanted: Column) -> None:
+    """Replace a table by its other rows, if it has unwanted ones."""
+    if not wh.table(table).where(unwanted).isEmpty():
+        wh.replace(table, wh.table(table).where(~F.coalesce(unwanted, F.lit(False))))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the tables after a run, over tables registered under
 # their names; the run timestamp is 2025-01-01 00:00:00.
@@ -386,6 +418,16 @@ def _upserted_mart_sql() -> str:
 
 UPSERT_LOAD_WAREHOUSE_SQL = _upserted_mart_sql()
 
+
+def _rolled_back_mart_sql() -> str:
+    from atelier.plans.mart import craftsman_report_sql
+
+    kept = lambda table: f"(SELECT * FROM {table} WHERE load_dttm <= TIMESTAMP '2024-04-01 00:00:00')"
+    return craftsman_report_sql(orders=kept("f_orders"), products=kept("d_products"), customers=kept("d_customers"), craftsmen=kept("d_craftsmans"))
+
+
+ROLL_BACK_WAREHOUSE_SQL = _rolled_back_mart_sql()
+
 SINK_APPEND_SQL = f"SELECT * FROM d_craftsmans UNION ALL SELECT *, {_TS} AS load_dttm FROM craft_market_craftsmans"
 SINK_OVERWRITE_SQL = f"SELECT {', '.join(model.PRODUCT_COLUMNS)}, {_TS} AS load_dttm FROM craft_market_masters_products"
 TRUNCATE_KEEP_SCHEMA_SQL = "SELECT * FROM f_orders WHERE false"
