@@ -81,10 +81,13 @@ SOURCE_SCHEMAS = {
     "craft_market_masters_products": T.StructType(list(CRAFTSMAN.fields) + list(PRODUCT.fields)),
     "craft_market_orders_customers": T.StructType(list(ORDER.fields) + list(CUSTOMER.fields[1:])),
 }
-WIDE_COLUMNS = [
-    "order_id", "order_created_date", "order_completion_date", "order_status",
-    *CRAFTSMAN_COLUMNS, *PRODUCT_COLUMNS, *CUSTOMER_COLUMNS,
-]
+# Site 1 sends one table with everything about an order line.
+_ORDER_ITSELF = ["order_id", "order_created_date", "order_completion_date", "order_status"]
+WIDE_TABLE = "craft_market_wide"
+SITE_SCHEMAS = {
+    **SOURCE_SCHEMAS,
+    WIDE_TABLE: T.StructType([*[ORDER[c] for c in _ORDER_ITSELF], *CRAFTSMAN.fields, *PRODUCT.fields, *CUSTOMER.fields]),
+}
 
 MART_SCHEMA = _schema(
     "craftsman_id bigint, craftsman_name string, craftsman_address string, craftsman_birthday date, "

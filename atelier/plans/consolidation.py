@@ -3,11 +3,14 @@ run that loads from the merged entities."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from atelier import model
 from atelier.operators.consolidate import consolidate_entity, consolidate_lines
-from atelier.plans import loading
+from atelier.plans import loading, staging
+from atelier.sources import csv_exports
 from atelier.sources.warehouse import Warehouse
 
 
@@ -48,6 +51,21 @@ def load_warehouse_consolidated(wh: Warehouse, sites: dict[str, DataFrame], load
     return loading.load_warehouse(wh, consolidated_sources(sites), load_ts, as_of)
 
 
+def load_by_extract(wh: Warehouse, files: DataFrame, first_run: dt.datetime, as_of=None) -> DataFrame:
+    """One warehouse run per extract date of the landed exports, each building on what the last one left; returns the mart.
+
+    ``wh`` holds the staging tables too.  Run *k* is stamped ``first_run`` plus *k* - 1 days.  Started again after a
+    stop, the series goes on with the last run that the load log knows, as that one may lack its mart.
+    """
+    found = csv_exports.matching_files(files, staging.ALL_SITES).select("extract_date").distinct().orderBy("extract_date").collect()
+    logged = wh.table(model.LOAD_LOG_TABLE).count()
+    for number, (extract_date,) in list(enumerate(found))[max(0, logged - 1) :]:
+        staging.stage_extract(files, wh, extract_date)
+        sites = {name: wh.table(name) for name in staging.ALL_SITES}
+        load_warehouse_consolidated(wh, sites, first_run + dt.timedelta(days=number), as_of)
+    return wh.table(model.MART_TABLE)
+
+
 def _least(relation: str, key: str, columns: list[str], site: int, rank: int) -> str:
     cols = ", ".join(columns)
     return f"SELECT DISTINCT {cols}, {site} AS source_site, {rank} AS rnk FROM {relation} WHERE {key} IS NOT NULL"

@@ -8,6 +8,8 @@ session's checkpoint folder first, so the input folder is only read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier import model
@@ -397,6 +399,27 @@ def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_sources(_files(spark, folder), wh)
 
 
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    snap = Snapshot(spark, folder)
+    return snap["source_files"].unionByName(snap["source1_files"])
+
+
+def reset_and_stage_all_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate all source and warehouse tables, stage the newest exports of the three sites; returns rows per table."""
+    return staging.reset_and_stage(_all_files(spark, folder), restored_warehouse(spark, folder, "reset"))
+
+
+def extract_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that each export of the three sites added, changed or removed."""
+    return staging.extract_changes(_all_files(spark, folder), staging.create_staging(spark, new_workspace(spark, "changes")))
+
+
+def load_warehouse_by_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """From the landed exports of the three sites to the mart, one run per extract date; returns the mart."""
+    wh = Warehouse.create(spark, new_workspace(spark, "by-extract"), {**staging.STAGING_TABLES, **DEFAULT_TABLES})
+    return consolidation.load_by_extract(wh, _all_files(spark, folder), dt.datetime.fromisoformat(SNAPSHOT_TIME), SNAPSHOT_DAY)
+
+
 # -- consolidation of the three sites ---------------------------------------------
 
 def _sites(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -123,25 +123,29 @@ def bind_and_type(tokens: DataFrame, schema: T.StructType, defaults: dict[str, o
     carry outer blanks.
     """
     defaults = defaults or {}
-    typed_cols, failures = [], []
-    for f in schema.fields:
-        raw = empty_to_null(_field(f.name))
-        if isinstance(f.dataType, T.StringType):
-            value = raw
-        else:
-            value = _typed(raw, f.dataType)
-            pos = F.array_position(F.col("header"), F.lit(f.name))
-            failures.append(F.when(raw.isNotNull() & value.isNull(), F.struct(pos.alias("pos"), F.lit(f.name).alias("name"))))
-        if f.name in defaults:
-            value = F.coalesce(value, F.lit(defaults[f.name]).cast(f.dataType))
-        typed_cols.append(value.cast(f.dataType).alias(f.name))
-    first_bad = F.array_min(F.array(*failures)) if failures else F.lit(None)
+    # Raw and typed values are columns of steps of their own, so that each is worked out once.
+    raw = tokens.withColumns({f"_raw_{f.name}": empty_to_null(_field(f.name)) for f in schema.fields})
+    cast = {f.name: _typed(F.col(f"_raw_{f.name}"), f.dataType) for f in schema.fields if not isinstance(f.dataType, T.StringType)}
+    typed = raw.withColumns({f"_typed_{name}": value for name, value in cast.items()})
+    failures = [
+        F.when(
+            F.col(f"_raw_{name}").isNotNull() & F.col(f"_typed_{name}").isNull(),
+            F.struct(F.array_position("header", F.lit(name)).alias("pos"), F.lit(name).alias("name")),
+        )
+        for name in cast
+    ]
+    checked = typed.withColumn("_bad", F.array_min(F.array(*failures)) if failures else F.lit(None).cast("struct<pos bigint, name string>"))
+
+    def value(f: T.StructField) -> Column:
+        found = F.col(f"_typed_{f.name}" if f.name in cast else f"_raw_{f.name}")
+        return F.coalesce(found, F.lit(defaults[f.name]).cast(f.dataType)) if f.name in defaults else found
+
     count_ok = F.size("fields") == F.size("header")
-    return tokens.select(
+    return checked.select(
         "table_name", "source_path", "record_no",
-        *typed_cols,
-        F.when(~count_ok, F.lit("field_count")).when(first_bad.isNotNull(), F.lit("bad_value")).alias("reason"),
-        F.when(count_ok, first_bad["name"]).alias("field"),
+        *[value(f).cast(f.dataType).alias(f.name) for f in schema.fields],
+        F.when(~count_ok, F.lit("field_count")).when(F.col("_bad").isNotNull(), F.lit("bad_value")).alias("reason"),
+        F.when(count_ok, F.col("_bad.name")).alias("field"),
     )
 
 
@@ -163,7 +167,7 @@ def parse_exports(
     chosen = files.select("path", "content").join(routes.select("table_name", "path"), "path", "inner")
     tokens = tokenize(chosen).checkpoint()
     return {
-        t: bind_and_type(tokens.where(F.col("table_name") == F.lit(t)), model.SOURCE_SCHEMAS[t], (defaults or {}).get(t))
+        t: bind_and_type(tokens.where(F.col("table_name") == F.lit(t)), model.SITE_SCHEMAS[t], (defaults or {}).get(t))
         for t in tables
     }
 

@@ -78,6 +78,19 @@ class Warehouse:
         parts = f" PARTITIONED BY ({', '.join(columns)})" if columns else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet{parts}")
 
+    def recreate(self, name: str, schema: T.StructType, partition_by: str | ByMonth | None = None) -> None:
+        """Drop a table, with what it holds, and create it empty.  Versions that ``replace`` wrote stay on storage."""
+        if self.monthly(name):
+            self.spark.sql(f"DROP VIEW {self.name(name)}")
+            self.spark.sql(f"DROP TABLE {files_table(self.name(name))}")
+        elif self.exists(name):
+            # The new table takes the default folder, which a replaced table has left.
+            home = self.spark.catalog.getDatabase(self.database).locationUri
+            self.spark.sql(f"ALTER TABLE {self.name(name)} SET LOCATION '{home}/{name}'")
+            self.spark.sql(f"DROP TABLE {self.name(name)}")
+        self._monthly.pop(name, None)
+        self.define(name, schema, partition_by)
+
     def restore(self, folder: str, names: list[str]) -> "Warehouse":
         """Fill tables from a snapshot folder of ``<name>.parquet`` files."""
         for name in names:
