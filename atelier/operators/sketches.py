@@ -23,6 +23,14 @@ def approx_distinct(column: str, rsd: float = 0.02) -> Column:
     return F.approx_count_distinct(column, rsd=rsd)
 
 
+def distinct_sketch(column: str, bits: int = 14) -> Column:
+    """A mergeable summary of distinct non-null values, of at most ``2 ** bits`` bytes or so.
+
+    With 14 bits the relative standard deviation of an estimate is under 0.9 %.
+    """
+    return F.hll_sketch_agg(column, bits)
+
+
 def approx_quantiles(column: str | Column, probabilities: list[float], accuracy: int = 10000) -> Column:
     """Values at the given probabilities with rank error at most ``n / accuracy``."""
     return F.percentile_approx(column, probabilities, accuracy)

@@ -6,13 +6,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier import model
+from atelier.functions import timestamp_literal
 from atelier.operators.consolidate import consolidate_entity, consolidate_lines
 from atelier.plans import loading, staging
 from atelier.sources import csv_exports
 from atelier.sources.warehouse import Warehouse
 
+#: When the run of each extract date began.
+EXTRACT_RUNS_TABLE = "extract_runs"
+EXTRACT_RUNS = T.StructType([T.StructField("extract_date", T.StringType()), model.LOAD_DTTM])
+
 
 def consolidate_craftsmen(craftsmans: DataFrame, masters_products: DataFrame, wide: DataFrame) -> DataFrame:
     """Craftsmen from sites 3, 2 and 1, in that priority."""
@@ -51,18 +58,27 @@ def load_warehouse_consolidated(wh: Warehouse, sites: dict[str, DataFrame], load
     return loading.load_warehouse(wh, consolidated_sources(sites), load_ts, as_of)
 
 
-def load_by_extract(wh: Warehouse, files: DataFrame, first_run: dt.datetime, as_of=None) -> DataFrame:
+def load_by_extract(wh: Warehouse, files: DataFrame, first_run: dt.datetime | None = None, as_of=None) -> DataFrame:
     """One warehouse run per extract date of the landed exports, each building on what the last one left; returns the mart.
 
-    ``wh`` holds the staging tables too.  Run *k* is stamped ``first_run`` plus *k* - 1 days.  Started again after a
-    stop, the series goes on with the last run that the load log knows, as that one may lack its mart.
+    ``wh`` holds the staging tables too.  Each run's time is written down before it starts: the present, or
+    ``first_run`` and a day more for every later run.  Started again, the series goes on with the last run
+    begun, which changes nothing if it was finished, and then takes the extracts that are new.
     """
+    wh.define(EXTRACT_RUNS_TABLE, EXTRACT_RUNS)
+    begun = dict(tuple(r) for r in wh.table(EXTRACT_RUNS_TABLE).select("extract_date", F.col("load_dttm").cast("string")).collect())
+    latest = max(begun.values(), default="")
     found = csv_exports.matching_files(files, staging.ALL_SITES).select("extract_date").distinct().orderBy("extract_date").collect()
-    logged = wh.table(model.LOAD_LOG_TABLE).count()
-    for number, (extract_date,) in list(enumerate(found))[max(0, logged - 1) :]:
+    for (extract_date,) in found:
+        if begun.get(extract_date, latest) < latest:
+            continue
+        if extract_date not in begun:
+            time = first_run + dt.timedelta(days=len(begun)) if first_run else dt.datetime.now(dt.UTC).replace(tzinfo=None)
+            begun[extract_date] = time.isoformat(sep=" ")
+            row = wh.spark.range(1).select(F.lit(extract_date).alias("extract_date"), timestamp_literal(time).alias("load_dttm"))
+            wh.append(EXTRACT_RUNS_TABLE, row)
         staging.stage_extract(files, wh, extract_date)
-        sites = {name: wh.table(name) for name in staging.ALL_SITES}
-        load_warehouse_consolidated(wh, sites, first_run + dt.timedelta(days=number), as_of)
+        load_warehouse_consolidated(wh, {name: wh.table(name) for name in staging.ALL_SITES}, begun[extract_date], as_of)
     return wh.table(model.MART_TABLE)
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier import model
 from atelier.functions import days_between, report_period
 from atelier.operators import sketches
 from atelier.operators.rows import current_dimension
+from atelier.sources.warehouse import Warehouse
 
 
 def approx_distinct_customers(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -64,3 +68,35 @@ def approx_order_value_quantiles(orders: DataFrame, products: DataFrame, accurac
         "report_period", "orders",
         *[F.col("_q")[i].cast("decimal(25,2)").alias(name) for i, name in enumerate(["q25", "q50", "q75"])],
     )
+
+
+BUYERS_TABLE = "buyers_by_month"
+BUYERS = T.StructType([T.StructField("report_period", T.StringType()), T.StructField("lines", T.LongType()), T.StructField("buyers", T.BinaryType())])
+
+
+def store_monthly_buyers(orders: DataFrame, wh: Warehouse, periods: list[str] | None = None) -> None:
+    """Store one summary of the buyers of each month, or renew those of some months (given only these months' orders).
+
+    A summary is a sketch of bounded size that can be merged with others, so a buyer of several months counts once.
+    """
+    wh.define(BUYERS_TABLE, BUYERS)
+    bought = orders.withColumn("report_period", report_period()).where("customer_id is not null and report_period is not null")
+    fresh = bought.groupBy("report_period").agg(F.count(F.lit(1)).alias("lines"), sketches.distinct_sketch("customer_id").alias("buyers"))
+    kept = [] if periods is None else [wh.table(BUYERS_TABLE).where(~F.col("report_period").isin(periods))]
+    wh.replace(BUYERS_TABLE, reduce(DataFrame.unionByName, kept, fresh))
+
+
+def buyers_by_month_span(wh: Warehouse) -> DataFrame:
+    """Lines (exact) and estimated distinct buyers for every span of months, from the stored summaries alone.
+
+    Each first month takes up the following ones in order, so a span needs one merge more than the span before it.
+    The number of spans is bounded by the calendar.
+    """
+    months = wh.table(BUYERS_TABLE)
+    starts = months.select(F.col("report_period").alias("from_period"))
+    spans = months.withColumnRenamed("report_period", "to_period").join(F.broadcast(starts), F.col("from_period") <= F.col("to_period"))
+    until = Window.partitionBy("from_period").orderBy("to_period")
+    return spans.select(
+        "from_period", "to_period", F.sum("lines").over(until).alias("lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(until)).alias("approx_customers"),
+    )

@@ -464,6 +464,13 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_customers(Snapshot(spark, folder)["f_orders"])
 
 
+def buyers_by_month_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers over every span of months, from summaries stored once per month."""
+    wh = Warehouse.create(spark, new_workspace(spark, "buyers"), {})
+    estimates.store_monthly_buyers(Snapshot(spark, folder)["f_orders"], wh)
+    return estimates.buyers_by_month_span(wh)
+
+
 def approx_median_completion_days(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median completion days per craftsman."""
     return estimates.approx_median_completion_days(Snapshot(spark, folder)["f_orders"])

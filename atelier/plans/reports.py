@@ -46,9 +46,14 @@ def platform_monthly_revenue(orders: DataFrame, products: DataFrame) -> DataFram
         F.count_distinct("order_id").alias("count_order"),
         F.count_distinct("craftsman_id").alias("active_craftsmen"),
     )
-    return out.select(
+    return platform_shares(out)
+
+
+def platform_shares(totals: DataFrame) -> DataFrame:
+    """Monthly totals with the platform's and the craftsmen's share of gross sales."""
+    return totals.select(
         "report_period",
-        "gross_sales",
+        F.col("gross_sales").cast(GROSS).alias("gross_sales"),
         scale_amount("gross_sales", model.PLATFORM_RATE).cast("double").alias("platform_money"),
         scale_amount("gross_sales", model.CRAFTSMAN_RATE).cast("double").alias("craftsman_money"),
         "count_order",

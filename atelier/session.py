@@ -33,10 +33,11 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/atelier/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(master: str | None = None, app: str = "atelier", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app: str = "atelier", shuffle_partitions: int | None = None, catalog: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, adaptive execution on.
 
-    ``master`` defaults to whatever ``spark-submit`` or the environment sets.
+    ``master`` defaults to whatever ``spark-submit`` or the environment sets.  With ``catalog``, a
+    local folder, tables stay known from one session to the next; on a cluster its metastore does that.
     """
     b = SparkSession.builder
     if master:
@@ -49,6 +50,8 @@ def build_session(master: str | None = None, app: str = "atelier", shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if catalog:
+        b = b.config("spark.hadoop.javax.jdo.option.ConnectionURL", f"jdbc:derby:{catalog};create=true").enableHiveSupport()
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,12 @@ DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 RECORDS_PER_FRAME = 5000
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files anywhere under a folder, as ``path, modified_at, content``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(folder)
+    return found.select("path", F.col("modificationTime").alias("modified_at"), F.col("content").cast("string").alias("content"))
+
+
 def export_pattern(tables: list[str]) -> str:
     """File names of complete exports: they start ``complete_<table>_2`` and end ``.csv``."""
     names = "|".join(re.escape(t) for t in sorted(tables, key=len, reverse=True))

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: the fact load, the mart, daily counts and file staging.
+"""Structured Streaming jobs: the fact load, the mart, monthly revenue, daily counts and file staging.
 
 Every job writes through ``foreachBatch`` with writes that are idempotent per
 batch (keyed anti-joins or partition overwrites by batch id), and keeps its
@@ -10,8 +10,9 @@ from atelier.streaming.jobs import (
     daily_order_counts,
     load_orders_stream,
     maintain_mart_stream,
+    maintain_platform_revenue,
     run_to_end,
     stage_files_stream,
 )
 
-__all__ = ["daily_order_counts", "load_orders_stream", "maintain_mart_stream", "run_to_end", "stage_files_stream"]
+__all__ = ["daily_order_counts", "load_orders_stream", "maintain_mart_stream", "maintain_platform_revenue", "run_to_end", "stage_files_stream"]
