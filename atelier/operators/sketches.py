@@ -1,14 +1,14 @@
 """Approximate summaries with bounded error, all built-in mergeable aggregates.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), relative
-  standard deviation ``rsd``;
+* distinct counts: HyperLogLog sketches, which hold single values while they are
+  few and never more than a fixed number of bytes;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) whose rank
   error is at most ``1 / accuracy`` of the group size, returning values that
   occur in the data;
 * heavy categories: per-group counts merged map-side; with a bounded set of
   categories the exact count is the cheapest summary and its error is zero.
 
-Each summary is a fixed-size partial aggregate, so a hot group costs the same
+Each summary is a partial aggregate of bounded size, so a hot group costs the same
 shuffle volume as any other.
 """
 
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(column: str, rsd: float = 0.02) -> Column:
-    """HyperLogLog++ estimate of distinct non-null values (0 when there are none)."""
-    return F.approx_count_distinct(column, rsd=rsd)
+def approx_distinct(column: str, bits: int = 14) -> Column:
+    """Estimate of distinct non-null values (0 when there are none); see :func:`distinct_sketch`."""
+    return F.hll_sketch_estimate(distinct_sketch(column, bits))
 
 
 def distinct_sketch(column: str, bits: int = 14) -> Column:

@@ -15,12 +15,12 @@ from atelier.operators.rows import current_dimension
 from atelier.sources.warehouse import Warehouse
 
 
-def approx_distinct_customers(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers(orders: DataFrame) -> DataFrame:
     """Lines (exact) and estimated distinct buyers per craftsman and month."""
     return (
         orders.withColumn("report_period", report_period())
         .groupBy("craftsman_id", "report_period")
-        .agg(F.count(F.lit(1)).alias("lines"), sketches.approx_distinct("customer_id", rsd).alias("approx_customers"))
+        .agg(F.count(F.lit(1)).alias("lines"), sketches.approx_distinct("customer_id").alias("approx_customers"))
     )
 
 

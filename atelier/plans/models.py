@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier import model
@@ -39,8 +39,8 @@ def clean_status(status: str = "order_status") -> Column:
 def order_line_features(orders: DataFrame, products: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
     """One row per fact line with numeric and categorical features and, for finished orders, a label.
 
-    The craftsman's not_done rate comes from their other orders, never from the
-    line's own, and is smoothed towards the overall rate with a prior of 20
+    The craftsman's not_done rate comes from their other orders, never from any line of
+    the same order, and is smoothed towards the overall rate with a prior of 20
     orders.  A line without an order id counts as an order of one line.
     """
     prod = current_dimension(products, "product_id").select("product_id", "product_price", "product_type")
@@ -49,16 +49,19 @@ def order_line_features(orders: DataFrame, products: DataFrame, customers: DataF
     lines = orders.select(
         "order_id", "product_id", "craftsman_id", "customer_id", "order_status", "order_created_date",
         F.when(status.isin(*FINAL_STATUSES), (status == NOT_DONE).cast("double")).alias("label"),
-    ).checkpoint()
-    per_order = lines.groupBy("craftsman_id", "customer_id", "order_id").agg(F.count(F.lit(1)).alias("n"), F.max("label").alias("label"))
+        F.when(F.col("order_id").isNull(), F.monotonically_increasing_id()).alias("alone"),
+    )
+    order = ["craftsman_id", "customer_id", "order_id", "alone"]
+    lines = lines.withColumn("order_label", F.max("label").over(Window.partitionBy(*order))).checkpoint()
+    per_order = lines.groupBy(*order).agg(F.count(F.lit(1)).alias("n"), F.max("label").alias("label"))
     overall = per_order.agg(F.avg("label")).first()[0] or 0.0
     sizes = per_order.where("order_id is not null").groupBy("order_id").agg(F.sum("n").alias("order_lines"))
     makers = per_order.groupBy("craftsman_id").agg(
         F.count("label").alias("decided"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("failed"), F.count("order_id").alias("craftsman_orders")
     )
     buyers = per_order.where("customer_id is not null").groupBy("customer_id").agg(F.count_distinct("order_id").alias("buyer_orders"))
-    own, prior = F.coalesce("label", F.lit(0.0)), 20.0
-    others = F.col("decided") - F.col("label").isNotNull().cast("int")
+    own, prior = F.coalesce("order_label", F.lit(0.0)), 20.0
+    others = F.col("decided") - F.col("order_label").isNotNull().cast("int")
     return (
         lines.join(prod, "product_id", "left").join(cust, "customer_id", "left")
         .join(sizes, "order_id", "left").join(makers, "craftsman_id").join(buyers, "customer_id", "left")

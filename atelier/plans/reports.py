@@ -8,6 +8,8 @@ possible so the fact is shuffled once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -218,18 +220,19 @@ def mart_reconcile_fact(orders: DataFrame, products: DataFrame, customers: DataF
         _priced(orders, products, "inner")
         .join(known, "craftsman_id", "left_semi")
         .groupBy("report_period")
-        .agg(F.sum("product_price").cast("double").alias("fact_gross"))
+        .agg(F.sum("product_price").cast(GROSS).alias("fact_gross"))
     )
     report = mart if mart is not None else craftsman_report(orders, products, customers, craftsmen)
+    # Each row's money is whole cents again, so that months of any size add up exactly.
     mart_sum = report.groupBy("report_period").agg(
-        F.sum(F.col("craftsman_money") + F.col("platform_money")).alias("mart_gross")
+        F.sum((F.col("craftsman_money") + F.col("platform_money")).cast("decimal(18,2)")).cast(GROSS).alias("mart_gross")
     )
-    both = join_null_safe(fact, mart_sum, ["report_period"], "full")
+    both = join_null_safe(fact, mart_sum, ["report_period"], "full").fillna(0, ["fact_gross", "mart_gross"])
     return both.select(
         "report_period",
-        F.coalesce("fact_gross", F.lit(0.0)).alias("fact_gross"),
-        F.coalesce("mart_gross", F.lit(0.0)).alias("mart_gross"),
-    ).withColumn("matches", F.abs(F.col("fact_gross") - F.col("mart_gross")) <= F.lit(0.005))
+        *[F.col(c).cast("double").alias(c) for c in ("fact_gross", "mart_gross")],
+        (F.col("fact_gross") == F.col("mart_gross")).alias("matches"),
+    )
 
 
 def assert_reconciled(check: DataFrame) -> DataFrame:
@@ -290,19 +293,16 @@ def cross_site_sales(sites: dict[int, DataFrame]) -> DataFrame:
 
 
 def fact_orphan_keys(orders: DataFrame, products: DataFrame, customers: DataFrame, craftsmen: DataFrame) -> DataFrame:
-    """Fact keys without a dimension row, with the lines and orders that carry them."""
-    checks = [("product", "product_id", products), ("customer", "customer_id", customers), ("craftsman", "craftsman_id", craftsmen)]
-    parts = []
-    for kind, key, dim in checks:
-        keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-        missing = orders.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
-        parts.append(missing.select(F.lit(kind).alias("key_kind"), F.col(key).alias("key_id"), "order_id"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("key_kind", "key_id").agg(
-        F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count")
-    )
+    """Fact keys without a dimension row, with the lines and orders that carry them.
+
+    One scan counts the lines of all keys, combined map-side; only the keys then meet the dimensions.
+    """
+    dimensions = {"product": products, "customer": customers, "craftsman": craftsmen}
+    keys = F.array(*[F.struct(F.lit(kind).alias("key_kind"), F.col(f"{kind}_id").alias("key_id")) for kind in dimensions])
+    carried = orders.select("order_id", F.explode(keys).alias("key")).select("key.*", "order_id").where(F.col("key_id").isNotNull())
+    counts = carried.groupBy("key_kind", "key_id").agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"))
+    known = reduce(DataFrame.unionByName, [rows.select(F.lit(kind).alias("key_kind"), F.col(f"{kind}_id").alias("key_id")) for kind, rows in dimensions.items()])
+    return counts.join(known, ["key_kind", "key_id"], "left_anti")
 
 
 def source_key_conflicts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
