@@ -7,6 +7,9 @@ because no window has that pair nearer to its end; a shift of zero selects the
 few windows that end in the pair, and comparing words confirms an occurrence.
 Most pairs occur in no window, so the scan reads about every ninth word pair.
 
+The benchmark stays on Spark.  Blocks of at most about ``BLOCK_BYTES`` of its text go out to the
+tasks one after the other, so a benchmark of any size needs the memory of one block; a single item is never cut.
+
 Words are runs of ASCII letters and digits and of all other characters beyond
 ASCII, with A-Z lower-cased.  Null or wordless documents have no words and no
 hits; null or wordless items have no windows; items without an id still mark
@@ -15,21 +18,26 @@ words but are not listed.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from functools import lru_cache
+from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atelier.session import checkpoint_root
+
 WINDOW = 10
-#: Text bytes of the items that one search holds; more items are searched in further blocks.
-BLOCK_BYTES = 16 << 20
+#: Text bytes of the items that one search holds, on average.
+BLOCK_BYTES = 4 << 20
 
 #: Each byte as search sees it: lower case, and a space for whatever parts words.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 FOUND = "n_words int, hits array<int>, items array<bigint>"
+FOUND_ARROW = pa.struct({"n_words": pa.int32(), "hits": pa.list_(pa.int32()), "items": pa.list_(pa.int64())})
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -37,86 +45,134 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class WindowTable:
-    """Shift table and suffix buckets of windows that all have ``length`` words."""
-
-    def __init__(self, length: int, windows: dict[tuple[bytes, ...], set[int]]):
-        self.length, self.block = length, min(2, length)
-        self.furthest = length - self.block + 1
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], list[tuple[list[bytes], set[int]]]] = defaultdict(list)
-        for window, items in windows.items():
-            for end in range(self.block, length + 1):
-                pair = window[end - self.block : end]
-                self.shifts[pair] = min(self.shifts.get(pair, self.furthest), length - end)
-            self.buckets[window[-self.block :]].append((list(window), items))
+    """Shift table and suffix buckets of all windows of ``length`` words, each given by its ``starts`` in the words of a block."""
+
+    def __init__(self, length: int, block: Block, starts: np.ndarray, owners: np.ndarray):
+        self.length, self.block = length, block
+        windows, first, same = np.unique(block.ids[starts[:, None] + np.arange(length)], axis=0, return_index=True, return_inverse=True)
+        self.starts = starts[first]
+        # Owners of each distinct window, one after the other.
+        order = np.argsort(same.ravel(), kind="stable")
+        self.owners, self.owned = owners[order], np.searchsorted(same.ravel()[order], np.arange(len(windows) + 1))
+        self.steps: dict[int, int] = {}
+        keys = windows[:, 0]
+        for end in range(min(2, length), length + 1):
+            keys = windows[:, end - 1] + (windows[:, end - 2] * len(block.known) if end > 1 else 0)
+            # Pairs nearer to the end come later and leave the smaller shift.
+            self.steps.update(dict.fromkeys(np.unique(keys).tolist(), length - end))
+        self.by_end = np.argsort(keys, kind="stable")
+        suffixes, bounds = np.unique(keys[self.by_end], return_index=True)
+        self.bounds = np.append(bounds, len(keys))
+        # A pair that ends windows has the number of its bucket, as zero or less, in place of a shift.
+        self.steps.update(zip(suffixes.tolist(), range(0, -len(suffixes), -1)))
 
     def occurrences(self, words: list[bytes]):
-        """``(start, items)`` of every window that occurs in ``words``."""
-        length, block, furthest, shifts = self.length, self.block, self.furthest, self.shifts
+        """``(start, owners)`` of every window that occurs in ``words``."""
+        length, known, steps, size = self.length, self.block.known, self.steps, len(self.block.known)
         end = length
         while end <= len(words):
-            pair = tuple(words[end - block : end])
-            if shift := shifts.get(pair, furthest):
-                end += shift
+            # No window reaches over a word that no item has.
+            if (last := known.get(words[end - 1])) is None:
+                end += length
+                continue
+            if length > 1:
+                if (before := known.get(words[end - 2])) is None:
+                    end += length - 1
+                    continue
+                last += before * size
+            if (step := steps.get(last, max(1, length - 1))) > 0:
+                end += step
                 continue
-            for window, items in self.buckets[pair]:
-                if window == words[end - length : end]:
-                    yield end - length, items
+            for window in self.by_end[self.bounds[-step] : self.bounds[1 - step]]:
+                start = self.starts[window]
+                if self.block.words[start : start + length] == words[end - length : end]:
+                    yield end - length, self.owners[self.owned[window] : self.owned[window + 1]]
             end += 1
 
 
+class Block:
+    """Items that are searched for together.  Their words are stored once; windows are places among them."""
+
+    def __init__(self, items: tuple[tuple[int | None, bytes], ...]):
+        self.items = [item for item, _ in items]
+        self.known: dict[bytes, int] = {}
+        self.words: list[bytes] = []
+        starts, owners = defaultdict(list), defaultdict(list)
+        spelt: dict[bytes, bytes] = {}
+        for owner, (_, text) in enumerate(items):
+            words, at = words_of(text), len(self.words)
+            self.words += [spelt.setdefault(w, w) for w in words]
+            if words:
+                count = max(1, len(words) - WINDOW + 1)
+                starts[min(WINDOW, len(words))].append(np.arange(at, at + count))
+                owners[min(WINDOW, len(words))].append(np.full(count, owner))
+        self.known = {w: i for i, w in enumerate(spelt)}
+        self.ids = np.fromiter(map(self.known.get, self.words), np.int64, len(self.words))
+        self.tables = [WindowTable(length, self, np.concatenate(starts[length]), np.concatenate(owners[length])) for length in starts]
+        del self.ids
+
+    def find(self, text: bytes | None) -> dict:
+        """Number of words, places of the words inside any occurring window, and the ids of the items these belong to."""
+        words, hits, owners = words_of(text), set(), set()
+        for table in self.tables:
+            for start, of in table.occurrences(words):
+                hits.update(range(start, start + table.length))
+                owners.update(of.tolist())
+        return {"n_words": len(words), "hits": sorted(hits), "items": sorted({self.items[o] for o in owners} - {None})}
+
+
 @lru_cache(maxsize=1)
-def window_tables(items: tuple[tuple[int | None, bytes], ...]) -> list[WindowTable]:
-    """One table for each length of window among the items."""
-    windows: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = words_of(text)
-        for start in range(max(1, len(words) - WINDOW + 1) if words else 0):
-            window = tuple(words[start : start + WINDOW])
-            windows[len(window)][window].update(() if item is None else (item,))
-    return [WindowTable(length, found) for length, found in windows.items()]
+def block_of(items: tuple[tuple[int | None, bytes], ...]) -> Block:
+    """The tables of the block that this process searches; the next block takes their place."""
+    return Block(items)
 
 
 def search(text: Column, items: tuple[tuple[int | None, bytes], ...]) -> Column:
-    """Words of a text, positions of the words inside any occurrence, and the items these belong to."""
+    """What of each text occurs in one block of items: a struct of ``n_words``, ``hits`` and ``items``."""
 
     @F.arrow_udf(FOUND)
     def found(texts: pa.Array) -> pa.Array:
-        tables, rows = window_tables(items), []
-        for text in texts.cast(pa.binary()).to_pylist():
-            words, hits, owners = words_of(text), set(), set()
-            for table in tables:
-                for start, of in table.occurrences(words):
-                    hits.update(range(start, start + table.length))
-                    owners |= of
-            rows.append({"n_words": len(words), "hits": sorted(hits), "items": sorted(owners)})
-        return pa.array(rows, pa.struct({"n_words": pa.int32(), "hits": pa.list_(pa.int32()), "items": pa.list_(pa.int64())}))
+        block = block_of(items)
+        return pa.array([block.find(t) for t in texts.cast(pa.binary()).to_pylist()], FOUND_ARROW)
 
     return found(text)
 
 
-def item_blocks(benchmark: DataFrame, item_id: str, text: str) -> list[tuple[tuple[int | None, bytes], ...]]:
-    """The distinct items in blocks of at most ``BLOCK_BYTES`` of text (or one item), for tasks to search one at a time."""
-    blocks, size = [[]], 0
-    rows = benchmark.where(F.col(text).isNotNull()).select(F.col(item_id).cast("bigint"), text).distinct()
-    for item, content in rows.toLocalIterator():
-        data = content.encode()
-        if blocks[-1] and size + len(data) > BLOCK_BYTES:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item, data))
-        size += len(data)
-    return [tuple(b) for b in blocks]
+def unused_name(frame: DataFrame) -> str:
+    """A column name that the frame doesn't have."""
+    return "_" + max(frame.columns, key=len)
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> Column:
-    """What of each document's text occurs in the benchmark: a struct of ``n_words``, ``hits`` and ``items``.
+def benchmark_overlap(
+    documents: DataFrame, benchmark: DataFrame, into: str, text: str = "text", item_id: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """The documents with what of their text occurs in the benchmark, as a struct in the column ``into``.
 
-    ``hits`` are the positions of the words inside any occurring window and
+    Its ``n_words`` counts words, ``hits`` are the positions of the words inside any occurring window, and
     ``items`` the ids of the items whose windows occur, each once and sorted.
     """
-    blocks = [search(documents[text], block) for block in item_blocks(benchmark, item_id, item_text)]
-    if len(blocks) == 1:
-        return blocks[0]
-    joined = lambda field: F.array_sort(F.array_distinct(F.concat(*[b[field] for b in blocks])))
-    return F.struct(blocks[0]["n_words"].alias("n_words"), joined("hits").alias("hits"), joined("items").alias("items"))
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("bigint").alias("id"), F.col(item_text).alias("text")).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
+
+    def searched(number: int) -> Column:
+        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()
+        return search(F.col(text), tuple((r.id, r.text.encode()) for r in block))
+
+    result = documents.withColumn(into, searched(0))
+    if blocks == 1:
+        return result
+    # Further blocks add the few texts that hold any of their windows, each text once.
+    checkpoint_root(documents.sparkSession)
+    name = unused_name(result)
+    key = F.sha2(F.coalesce(text, F.lit("")), 256).alias(name)
+    more = [
+        documents.select(key, searched(number).alias("more")).where(F.size("more.hits") > 0).dropDuplicates([name]).checkpoint()
+        for number in range(1, blocks)
+    ]
+    merged = reduce(DataFrame.unionByName, more).groupBy(name).agg(
+        F.struct(*[F.flatten(F.collect_list(f"more.{field}")).alias(field) for field in ("hits", "items")]).alias(name + "_more")
+    )
+    both = lambda field: F.array_sort(F.array_distinct(F.concat(f"{into}.{field}", F.coalesce(f"{name}_more.{field}", F.array().cast("array<bigint>")))))
+    joined = result.withColumn(name, key).join(merged, name, "left")
+    found = F.struct(f"{into}.n_words", both("hits").cast("array<int>").alias("hits"), both("items").alias("items"))
+    return joined.withColumn(into, found).select(*result.columns)

@@ -114,7 +114,7 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that occur in benchmark items, and which items these are."""
     documents = table(spark, folder, "documents")
-    found = documents.select("doc_id", decontamination.benchmark_overlap(documents, table(spark, folder, "benchmark")).alias("found"))
+    found = decontamination.benchmark_overlap(documents.select("doc_id", "text"), table(spark, folder, "benchmark"), "found")
     names = F.array_sort(F.col("found.items").cast("array<string>"))
     return found.select(
         "doc_id",

@@ -43,8 +43,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     small_batches(spark)
-    found = decontamination.benchmark_overlap(docs, read_table(spark, folder, "benchmark"))
-    return docs.where(F.size(found["items"]) + F.size(found["hits"]) == 0)
+    overlap = decontamination.unused_name(docs)
+    found = decontamination.benchmark_overlap(docs, read_table(spark, folder, "benchmark"), overlap)
+    return found.where(F.size(f"{overlap}.hits") == 0).drop(overlap)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -150,7 +150,11 @@ def test_benchmark_overlap_equals_a_plain_search(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(PASSAGES)], "doc_id int, text string, items string")
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
-    for i, found in documents.select("doc_id", decontamination.benchmark_overlap(documents, benchmark)).collect():
-        assert tuple(found) == plain_overlap(PASSAGES[i]), PASSAGES[i]
-    empty = documents.select(F.size(decontamination.benchmark_overlap(documents, benchmark.limit(0))["hits"]).alias("n"))
-    assert empty.agg(F.sum("n")).first()[0] == 0
+    found = decontamination.benchmark_overlap(documents, benchmark, "found")
+    assert found.columns == [*documents.columns, "found"] and found.count() == len(PASSAGES)
+    for i, text, items, overlap in found.collect():
+        assert (text, items) == (PASSAGES[i], "x")
+        assert tuple(overlap) == plain_overlap(text), text
+    empty = decontamination.benchmark_overlap(documents, benchmark.limit(0), "found")
+    assert empty.agg(F.sum(F.size("found.hits"))).first()[0] == 0
+    assert decontamination.benchmark_overlap(documents.limit(0), benchmark, "found").count() == 0
