@@ -64,3 +64,16 @@ def test_shards_hold_every_row_once_in_equal_numbers(spark, tmp_path):
     ids = [d for *_, d, _ in orders[0]]
     assert 0.4 < sum(a < b for a, b in zip(ids, ids[1:])) / len(ids) < 0.6
     sharding.write_shuffled(rows.limit(0), str(tmp_path / "none"), "doc_id", "text", shards=4)
+
+
+def test_rows_of_one_key_spread_over_many_buckets(spark, tmp_path):
+    # Two thirds of the rows have no key or share one; many are equal altogether.
+    rows = spark.createDataFrame([((None, 7, i)[i % 3], "x" * (i % 5 * 10)) for i in range(3000)], "doc_id bigint, text string")
+    heavy = spark.createDataFrame([(None,), (7,)], "_heavy bigint")
+    salted = sharding.spread_heavy_keys(rows, heavy, "doc_id")
+    assert salted.where("doc_id is null or doc_id = 7").agg(F.count_distinct("_salt")).first()[0] == 2000
+    sharding.write_shuffled(rows, str(tmp_path / "out"), "doc_id", "text", shards=7, bucket_bytes=5000)
+    found = spark.read.parquet(str(tmp_path / "out"))
+    assert found.groupBy("doc_id", "text").count().exceptAll(rows.groupBy("doc_id", "text").count()).isEmpty()
+    places = found.groupBy("shard").agg(F.count_distinct("slot").alias("n"), F.max("slot").alias("last")).collect()
+    assert sum(p.n for p in places) == 3000 and all(p.n == p.last + 1 and p.n in (428, 429) for p in places)
