@@ -29,13 +29,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from atelier.llm.decontamination import unused_name
 from atelier.operators.components import connected_components
 from atelier.session import checkpoint_root
 
 #: Seed of the shingle hashes.
 SEED = 42
-#: Points of the sample that the upper tree is cut from, and points a shard should hold.
-SAMPLE, SHARD = 20_000, 20_000
+#: Points of the sample that the upper tree is cut from.
+SAMPLE = 100_000
+#: Shards that keep a cluster's tasks busy, and the least and most points that one should hold: a point
+#: visits more shards the smaller they are.
+SHARDS, SHARD_LEAST, SHARD_MOST = 64, 20_000, 300_000
 #: Members that a leaf compares with its visitors one by one.
 LEAF = 128
 
@@ -139,7 +143,7 @@ def fingerprint_groups(points: DataFrame, distance: int = 3) -> DataFrame:
     """``(node, component)`` of the distinct non-null fingerprints in column ``fingerprint`` that link to others."""
     spark = points.sparkSession
     total = points.count()
-    depth = max(0, math.ceil(math.log2(max(1, total) / SHARD)))
+    depth = max(0, math.ceil(math.log2(max(1, total) / min(max(total / SHARDS, SHARD_LEAST), SHARD_MOST))))
     share = min(1.0, SAMPLE / max(1, total))
     drawn = points.where(F.abs(F.xxhash64("fingerprint") % 1_000_000) < int(share * 1_000_000)).toPandas()["fingerprint"] if depth else []
     tree = upper_tree(np.sort(np.array(drawn, np.int64)).view(np.uint64), depth)
@@ -194,14 +198,17 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 def first_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """One row of each near-duplicate group, with all its columns: one with the least id, or without an id if none has any.
 
-    Rows are told apart by id and fingerprint, so different texts under one id, or under none, are groups of their own.
+    Rows are told apart by id and text, so different texts under one id, or under none, are groups of their own.
     """
     checkpoint_root(documents.sparkSession)
-    marked = documents.withColumn("_fingerprint", fingerprint(F.col(text), shingle))
-    points = marked.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(doc_id).alias("least_id")).checkpoint()
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    # Written once, so that texts are fingerprinted once.
+    prints = documents.select(F.col(doc_id).alias("id"), digest.alias("digest"), fingerprint(F.col(text), shingle).alias("fingerprint")).checkpoint()
+    order = F.struct(F.col("id").isNull().alias("missing"), "id", "digest")
+    points = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
     groups = fingerprint_groups(points.select("fingerprint"), distance).withColumnRenamed("node", "fingerprint")
-    order = F.struct(F.col("least_id").isNull().alias("missing"), "least_id", "fingerprint")
-    first = points.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min(order).alias("first"))
-    kept = first.select(F.col("first.least_id").alias("_least_id"), F.col("first.fingerprint").alias("_kept"))
-    same = F.col(doc_id).eqNullSafe(F.col("_least_id")) & (F.col("_fingerprint") == F.col("_kept"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([doc_id, "_fingerprint"]).drop("_fingerprint")
+    first = points.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+    name = unused_name(documents)
+    kept = first.select(F.col("first.id").alias(name + "_id"), F.col("first.digest").alias(name + "_kept"))
+    same = F.col(doc_id).eqNullSafe(F.col(name + "_id")) & (F.col(name) == F.col(name + "_kept"))
+    return documents.withColumn(name, digest).join(kept, same, "left_semi").dropDuplicates([doc_id, name]).drop(name)

@@ -57,7 +57,7 @@ def test_simhash_groups_equal_all_pairs(spark):
 
 def test_vantage_point_shards_lose_no_pair(spark, monkeypatch):
     # Many small shards, so that links cross their borders.
-    monkeypatch.setattr(simhash, "SHARD", 100)
+    monkeypatch.setattr(simhash, "SHARD_MOST", 100)
     monkeypatch.setattr(simhash, "LEAF", 8)
     rng = np.random.default_rng(5)
     points = rng.integers(0, 2**63, 1000).astype(np.uint64)
