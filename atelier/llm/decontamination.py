@@ -155,7 +155,7 @@ def benchmark_overlap(
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
 
     def searched(number: int) -> Column:
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).collect()
         return search(F.col(text), tuple((r.id, r.text.encode()) for r in block))
 
     result = documents.withColumn(into, searched(0))
