@@ -6,11 +6,11 @@ split so that Python only tokenises text:
 1. :func:`route_files` picks, per staging table, the files of its newest
    extract date (a regular expression on the file name, then a max per table).
 2. :func:`tokenize` runs Python's ``csv`` reader inside ``mapInPandas`` and
-   sends on a few thousand records at a time as ``(record_no, header, fields)``.  Files are spread
+   sends on a few thousand records at a time, their fields put in the order of the table columns
+   that the header names.  Files are spread
    over tasks by a hash shuffle on the path; quoted commas, ``""`` escapes and
    line breaks inside quotes are handled by the reader.
-3. :func:`bind_and_type` binds fields to table columns by header name and casts
-   them with Spark expressions; a record is rejected for a wrong field count
+3. :func:`type_records` casts the fields with Spark expressions; a record is rejected for a wrong field count
    or for the first field, in file order, that does not cast.
 """
 
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier import model
-from atelier.functions import empty_to_null
 
 STAGING_TABLES = list(model.SOURCE_SCHEMAS)
-TOKEN_SCHEMA = "table_name string, source_path string, record_no bigint, header array<string>, fields array<string>"
+TOKEN_SCHEMA = "table_name string, source_path string, record_no bigint, complete boolean, places array<int>, texts array<string>"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -78,12 +77,21 @@ def require_routes(routes: DataFrame, tables: list[str] = STAGING_TABLES) -> Non
         raise FileNotFoundError(f"no complete export file for {', '.join(missing)}")
 
 
-def tokenize(files: DataFrame) -> DataFrame:
+def columns_of(tables: list[str]) -> dict[str, T.DataType]:
+    """Every column of the tables with its type, which is the same wherever tables share a column."""
+    return {f.name: f.dataType for t in tables for f in model.SITE_SCHEMAS[t].fields}
+
+
+def tokenize(files: DataFrame, tables: list[str] = STAGING_TABLES) -> DataFrame:
     """CSV records of each routed file: ``(table_name, path, content)`` → one row per record.
 
     ``record_no`` is the record's 1-based position after the header; a record
-    spanning several lines counts once.  Blank lines are not records.
+    spanning several lines counts once.  Blank lines are not records.  ``texts`` holds the fields in the
+    order of :func:`columns_of`, null if empty or not a column of this table; ``places`` tells where the
+    header has them, and ``complete`` whether the record has as many fields as the header.
     """
+    names = list(columns_of(tables))
+    own = {t: set(model.SITE_SCHEMAS[t].fieldNames()) for t in tables}
 
     # Defined inside the function so that it is shipped to executors by value.
     def tokenize_batches(batches):
@@ -98,60 +106,46 @@ def tokenize(files: DataFrame) -> DataFrame:
         for pdf in batches:
             for table, path, content in zip(pdf["table_name"], pdf["path"], pdf["content"]):
                 records = filter(None, csv.reader(io.StringIO(content or "", newline=""), strict=False))
-                header = next(records, None)
+                header = next(records, [])
+                places = [header.index(c) if c in header and c in own[table] else None for c in names]
                 for frame in batched(enumerate(records, 1), RECORDS_PER_FRAME):
                     numbers, fields = zip(*frame)
                     yield pd.DataFrame({
-                        "table_name": table, "source_path": path, "record_no": numbers, "header": [header] * len(frame), "fields": fields,
+                        "table_name": table, "source_path": path, "record_no": numbers, "complete": [len(f) == len(header) for f in fields],
+                        "places": [places] * len(frame), "texts": [[f[i] or None if i is not None and i < len(f) else None for i in places] for f in fields],
                     })
 
     spread = files.select("table_name", "path", "content").repartition("path")
     return spread.mapInPandas(tokenize_batches, TOKEN_SCHEMA)
 
 
-def _field(name: str) -> Column:
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-
-
 def _typed(raw: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return raw
     text = F.trim(raw)
     if isinstance(kind, T.DateType):
         return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
     return text.try_cast(kind)
 
 
-def bind_and_type(tokens: DataFrame, schema: T.StructType, defaults: dict[str, object] | None = None) -> DataFrame:
-    """Typed columns of ``schema`` plus reject reason and field for one table's records.
+def type_records(tokens: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
+    """Typed ``columns`` plus reject reason and field of the records of all tables.
 
-    Empty fields and columns absent from the header become null, or the
-    column's default.  Text is kept as is; id, date and money fields may
-    carry outer blanks.
+    Empty fields and columns absent from the header become null.  Text is kept as is; id, date and money
+    fields may carry outer blanks.
     """
-    defaults = defaults or {}
-    # Raw and typed values are columns of steps of their own, so that each is worked out once.
-    raw = tokens.withColumns({f"_raw_{f.name}": empty_to_null(_field(f.name)) for f in schema.fields})
-    cast = {f.name: _typed(F.col(f"_raw_{f.name}"), f.dataType) for f in schema.fields if not isinstance(f.dataType, T.StringType)}
-    typed = raw.withColumns({f"_typed_{name}": value for name, value in cast.items()})
+    texts = {name: F.col("texts")[i] for i, name in enumerate(columns)}
+    # Typed values are columns of a step of their own, so that each is worked out once.
+    typed = tokens.withColumns({name: _typed(texts[name], kind) for name, kind in columns.items()})
     failures = [
-        F.when(
-            F.col(f"_raw_{name}").isNotNull() & F.col(f"_typed_{name}").isNull(),
-            F.struct(F.array_position("header", F.lit(name)).alias("pos"), F.lit(name).alias("name")),
-        )
-        for name in cast
+        F.when(texts[name].isNotNull() & F.col(name).isNull(), F.struct(F.col("places")[i].alias("pos"), F.lit(name).alias("name")))
+        for i, (name, kind) in enumerate(columns.items())
+        if not isinstance(kind, T.StringType)
     ]
-    checked = typed.withColumn("_bad", F.array_min(F.array(*failures)) if failures else F.lit(None).cast("struct<pos bigint, name string>"))
-
-    def value(f: T.StructField) -> Column:
-        found = F.col(f"_typed_{f.name}" if f.name in cast else f"_raw_{f.name}")
-        return F.coalesce(found, F.lit(defaults[f.name]).cast(f.dataType)) if f.name in defaults else found
-
-    count_ok = F.size("fields") == F.size("header")
-    return checked.select(
-        "table_name", "source_path", "record_no",
-        *[value(f).cast(f.dataType).alias(f.name) for f in schema.fields],
-        F.when(~count_ok, F.lit("field_count")).when(F.col("_bad").isNotNull(), F.lit("bad_value")).alias("reason"),
-        F.when(count_ok, F.col("_bad.name")).alias("field"),
+    return typed.withColumn("_bad", F.array_min(F.array(*failures))).select(
+        "table_name", "source_path", "record_no", *columns,
+        F.when(~F.col("complete"), F.lit("field_count")).when(F.col("_bad").isNotNull(), F.lit("bad_value")).alias("reason"),
+        F.when(F.col("complete"), F.col("_bad.name")).alias("field"),
     )
 
 
@@ -162,20 +156,26 @@ def parse_exports(
     newest_only: bool = True,
     routes: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Typed records per table (see :func:`bind_and_type`), from the routed files.
+    """Typed records per table (see :func:`type_records`), from the routed files.
 
-    ``routes`` (``table_name``, ``path``) may be passed when already computed.
-    Tokenised records are checkpointed once and shared by every table, so
-    the text is parsed a single time however many outputs read it.
+    ``routes`` (``table_name``, ``path``) may be passed when already computed.  ``defaults`` gives values
+    for a table's columns where a record has none.  Typed records are checkpointed once and shared by every table, so
+    the text is parsed and cast a single time however many outputs read it.
     """
     if routes is None:
         routes = route_files(files, tables) if newest_only else matching_files(files, tables).select("table_name", "path")
     chosen = files.select("path", "content").join(routes.select("table_name", "path"), "path", "inner")
-    tokens = tokenize(chosen).checkpoint()
-    return {
-        t: bind_and_type(tokens.where(F.col("table_name") == F.lit(t)), model.SITE_SCHEMAS[t], (defaults or {}).get(t))
-        for t in tables
-    }
+    records = type_records(tokenize(chosen, tables), columns_of(tables)).checkpoint()
+
+    def of_table(t: str) -> DataFrame:
+        given = (defaults or {}).get(t, {})
+        values = [
+            F.coalesce(f.name, F.lit(given[f.name]).cast(f.dataType)).alias(f.name) if f.name in given else F.col(f.name)
+            for f in model.SITE_SCHEMAS[t].fields
+        ]
+        return records.where(F.col("table_name") == F.lit(t)).select("table_name", "source_path", "record_no", *values, "reason", "field")
+
+    return {t: of_table(t) for t in tables}
 
 
 def accepted(records: DataFrame, schema: T.StructType) -> DataFrame:

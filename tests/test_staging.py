@@ -166,3 +166,24 @@ def test_short_dates_long_fields_and_unclosed_quotes(spark):
     records = csv_exports.parse_exports(files, ["craft_market_craftsmans"])["craft_market_craftsmans"].collect()
     assert [(r.record_no, r.reason) for r in sorted(records, key=lambda r: r.record_no)] == [(1, None), (2, "field_count")]
     assert len(records[0].craftsman_name) == 1_000_000
+
+
+def test_fields_are_cast_once_for_all_outputs(spark):
+    # Made-up exports. The craftsman file has a column of another table, whose value is no number.
+    files = spark.createDataFrame(
+        [
+            ("in/complete_craft_market_craftsmans_20240101_0.csv", d.datetime(2024, 1, 1), "order_id,craftsman_name,craftsman_id\nx,Ann, 7 \nx,,y\nx,Bo\n"),
+            ("in/complete_craft_market_orders_customers_20240101_0.csv", d.datetime(2024, 1, 1), "order_id,customer_id\nx,y\n3,4\n"),
+        ],
+        "path string, modified_at timestamp, content string",
+    )
+    parsed = csv_exports.parse_exports(files, ["craft_market_craftsmans", "craft_market_orders_customers"])
+    rows = parsed["craft_market_craftsmans"].orderBy("record_no").collect()
+    assert [(r.craftsman_id, r.craftsman_name, r.reason, r.field) for r in rows] == [
+        (7, "Ann", None, None), (None, None, "bad_value", "craftsman_id"), (None, "Bo", "field_count", None)
+    ]
+    orders = parsed["craft_market_orders_customers"].orderBy("record_no").collect()
+    assert [(r.order_id, r.customer_id, r.field) for r in orders] == [(None, None, "order_id"), (3, 4, None)]
+    for records in parsed.values():
+        plan = records._jdf.queryExecution().optimizedPlan().toString()
+        assert "cast" not in plan and "trim" not in plan
