@@ -17,6 +17,9 @@ from atelier.functions import nulls_last_key
 from atelier.operators.joins import join_null_safe
 from atelier.operators.rows import least_row_per_key
 
+#: Whether an upsert changes what is stored of a key.
+CHANGED = "_changed"
+
 
 def new_key_rows(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
     """Rows for keys the target lacks: per key, the least distinct source row
@@ -58,6 +61,11 @@ def new_order_lines(source: DataFrame, target: DataFrame, load_ts, spec: model.E
 
 
 def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
+    """The dimension after applying new and changed source rows, one row per key (see :func:`marked_upsert`)."""
+    return marked_upsert(source, target, spec, load_ts).drop(CHANGED)
+
+
+def marked_upsert(source: DataFrame, target: DataFrame, spec: model.EntitySpec, load_ts) -> DataFrame:
     """The dimension after applying new and changed source rows, one row per key.
 
     * key only in the target: its current row (latest load, then least);
@@ -68,6 +76,9 @@ def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpe
     Source and target rows are grouped by whole row (exact repeats collapse
     map-side, and a key's versions spread over tasks), then by key with
     partial aggregation, so a key holding a third of the rows stays cheap.
+
+    ``_changed`` marks keys whose stored rows differ from this row in any attribute or in
+    number.  It comes from the same aggregates, so the two versions need not be compared afterwards.
     """
     cols = list(spec.columns)
     attrs = spec.attributes
@@ -79,11 +90,13 @@ def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpe
     versions = rows.groupBy(*cols).agg(
         F.bit_or("_side").alias("_sides"),
         F.max(F.when(F.col("_side") == F.lit(2), F.col("load_dttm"))).alias("_stored"),
+        F.count_if(F.col("_side") == F.lit(2)).alias("_copies"),
     )
     in_source = F.col("_sides").bitwiseAND(F.lit(1)) != F.lit(0)
     in_target = F.col("_sides").bitwiseAND(F.lit(2)) != F.lit(0)
     per_key = versions.groupBy(spec.key).agg(
-        F.min(F.when(in_source, F.struct(*nulls_last_key(attrs, prefix="_o"), F.col("_stored")))).alias("_new"),
+        F.sum("_copies").alias("_rows"),
+        F.min(F.when(in_source, F.struct(*nulls_last_key(attrs, prefix="_o"), F.col("_stored"), F.col("_copies")))).alias("_new"),
         F.min(
             F.when(
                 in_target,
@@ -102,7 +115,8 @@ def upsert_dimension(source: DataFrame, target: DataFrame, spec: model.EntitySpe
         F.when(has_new, F.coalesce(F.col("_new._stored"), timestamp_literal(load_ts)))
         .otherwise(F.col("_old._stored"))
         .alias("load_dttm"),
-    ).select(*cols, "load_dttm")
+        ((F.col("_rows") != F.lit(1)) | (has_new & (F.col("_new._copies") == F.lit(0)))).alias(CHANGED),
+    ).select(*cols, "load_dttm", CHANGED)
 
 
 def changed_orders(source: DataFrame, target: DataFrame, spec: model.EntitySpec = model.ORDERS) -> DataFrame:
@@ -143,17 +157,6 @@ def lines_of(orders: DataFrame, source: DataFrame, load_ts, spec: model.EntitySp
     return lines.distinct().withColumn("load_dttm", timestamp_literal(load_ts))
 
 
-def changed_keys(before: DataFrame, after: DataFrame, spec: model.EntitySpec) -> DataFrame:
-    """Keys whose rows differ between two versions of a dimension, in any attribute or in number.
-
-    Equal rows of both versions cancel out in one map-side combined aggregate.
-    """
-    cols = list(spec.columns)
-    rows = before.select(*cols, F.lit(1).alias("_n")).unionByName(after.select(*cols, F.lit(-1).alias("_n")))
-    differing = rows.groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != F.lit(0))
-    return differing.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
-
-
 def load_log_entry(log: DataFrame, load_ts) -> DataFrame:
     """The load-log row of a run: next id and the run's timestamp.
 

@@ -81,14 +81,18 @@ def record_run(wh: Warehouse, load_ts) -> None:
     wh.append(model.LOAD_LOG_TABLE, entry)
 
 
-def report_from(wh: Warehouse, as_of=None, orders: DataFrame | None = None) -> DataFrame:
-    """The mart computed from the warehouse tables (optionally from a subset of fact rows)."""
+def report_from(wh: Warehouse, as_of=None, orders: DataFrame | None = None, dimensions_current: bool = False) -> DataFrame:
+    """The mart computed from the warehouse tables (optionally from a subset of fact rows).
+
+    With ``dimensions_current``, dimensions are known to hold one row per key.
+    """
     return craftsman_report(
         orders if orders is not None else wh.table(model.ORDERS.table),
         wh.table(model.PRODUCTS.table),
         wh.table(model.CUSTOMERS.table),
         wh.table(model.CRAFTSMEN.table),
         as_of,
+        dimensions_current,
     )
 
 
@@ -167,13 +171,13 @@ def affected_periods(wh: Warehouse, since) -> DataFrame:
     return periods.distinct()
 
 
-def refresh_periods(wh: Warehouse, periods: list[str | None], as_of=None) -> DataFrame:
+def refresh_periods(wh: Warehouse, periods: list[str | None], as_of=None, dimensions_current: bool = False) -> DataFrame:
     """Recompute some periods of the mart from those months of the fact; returns the stored mart.
 
     Periods are replaced with a dynamic partition overwrite; one left without rows is dropped.
     """
     if periods:
-        fresh = report_from(wh, as_of, wh.table(model.ORDERS.table, periods)).checkpoint()
+        fresh = report_from(wh, as_of, wh.table(model.ORDERS.table, periods), dimensions_current).checkpoint()
         wh.overwrite(model.MART_TABLE, fresh, dynamic=True)
         kept = {r[0] for r in fresh.select(MONTH).distinct().collect()}
         wh.drop_partitions(model.MART_TABLE, MONTH, [p for p in periods if p not in kept])
@@ -227,10 +231,10 @@ def note_periods(wh: Warehouse, periods: list[str | None]) -> None:
     wh.append(PENDING_PERIODS_TABLE, wh.spark.createDataFrame([(p,) for p in periods], PENDING_PERIODS))
 
 
-def refresh_noted_periods(wh: Warehouse, as_of=None) -> DataFrame:
+def refresh_noted_periods(wh: Warehouse, as_of=None, dimensions_current: bool = False) -> DataFrame:
     """Recompute the mart periods written down since the last refresh, also by runs that stopped; returns the stored mart."""
     wh.define(PENDING_PERIODS_TABLE, PENDING_PERIODS)
-    mart = refresh_periods(wh, [r[0] for r in wh.table(PENDING_PERIODS_TABLE).distinct().collect()], as_of)
+    mart = refresh_periods(wh, [r[0] for r in wh.table(PENDING_PERIODS_TABLE).distinct().collect()], as_of, dimensions_current)
     wh.truncate(PENDING_PERIODS_TABLE)
     return mart
 
@@ -245,14 +249,14 @@ def upsert_warehouse(wh: Warehouse, sources: dict[str, DataFrame], load_ts, as_o
     a logged run changes nothing.  Returns the stored mart.
     """
     for spec in DIMENSIONS:
-        before = wh.table(spec.table)
-        after = incremental.upsert_dimension(sources[spec.source], before, spec, load_ts).checkpoint()
-        keys = incremental.changed_keys(before, after, spec).checkpoint()
+        after = incremental.marked_upsert(sources[spec.source], wh.table(spec.table), spec, load_ts).checkpoint()
+        keys = after.where(incremental.CHANGED).select(spec.key)
         if not keys.isEmpty():
             note_periods(wh, [r[0] for r in periods_using(wh, spec, keys).collect()])
             wh.replace(spec.table, after)
     upsert_facts(wh, sources[model.ORDERS.source], load_ts, lambda periods: note_periods(wh, periods))
-    mart = refresh_noted_periods(wh, as_of)
+    # A dimension that was not switched has one row per key already.
+    mart = refresh_noted_periods(wh, as_of, dimensions_current=True)
     record_run(wh, load_ts)
     return mart
 

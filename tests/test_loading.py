@@ -69,6 +69,16 @@ def test_upsert_keeps_equal_rows_and_their_load_time(spark):
     assert out == [(1, "A", OLD), (4, "Q", OLD), (5, None, NEW)]
 
 
+def test_upsert_marks_keys_whose_stored_rows_change(spark):
+    stored = [(1, "A", OLD), (2, "B", OLD), (3, "C", OLD), (3, "C", NEW), (4, None, OLD), (5, "E", OLD), (5, "F", NEW), (6, "G", OLD), (None, "H", OLD)]
+    source = spark.createDataFrame([(1, "A"), (1, "A"), (2, "B2"), (3, "C"), (4, None), (7, "I"), (None, "J")], "id bigint, name string")
+    marked = incremental.marked_upsert(source, spark.createDataFrame(stored, DIM), SPEC, TS)
+    # Keys 3 and 5 had two rows, which became one.
+    assert {r.id: r[incremental.CHANGED] for r in marked.collect()} == {1: False, 2: True, 3: True, 4: False, 5: True, 6: False, 7: True}
+    # The mark takes no comparison of the two versions: the rows are shuffled by row and by key, as without it.
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
+
+
 ORDER = model.ORDER
 
 
