@@ -149,6 +149,12 @@ def type_records(tokens: DataFrame, columns: dict[str, T.DataType]) -> DataFrame
     )
 
 
+def parse_records(files: DataFrame, routes: DataFrame, tables: list[str] = STAGING_TABLES) -> DataFrame:
+    """Typed records of all routed files (see :func:`type_records`), checkpointed, with the columns of every table."""
+    chosen = files.select("path", "content").join(routes.select("table_name", "path"), "path", "inner")
+    return type_records(tokenize(chosen, tables), columns_of(tables)).checkpoint()
+
+
 def parse_exports(
     files: DataFrame,
     tables: list[str] = STAGING_TABLES,
@@ -164,8 +170,7 @@ def parse_exports(
     """
     if routes is None:
         routes = route_files(files, tables) if newest_only else matching_files(files, tables).select("table_name", "path")
-    chosen = files.select("path", "content").join(routes.select("table_name", "path"), "path", "inner")
-    records = type_records(tokenize(chosen, tables), columns_of(tables)).checkpoint()
+    records = parse_records(files, routes, tables)
 
     def of_table(t: str) -> DataFrame:
         given = (defaults or {}).get(t, {})
